@@ -92,3 +92,30 @@ def month_index(ts: Column | str) -> Column:
     """Months since year 0 of the instant's UTC month; consecutive months differ by 1."""
     d = day_grain(ts)
     return F.year(d) * 12 + F.month(d) - 1
+
+
+# Reference SQL (DuckDB) for the column rules of this package, as templates
+# over one argument {x}; timestamps are naive UTC.
+SQL_FUNCTIONS = {
+    "sp_parse_time": (
+        "(CASE WHEN regexp_full_match(trim({x}), "
+        r"'\d{{4}}-\d{{2}}-\d{{2}}([T ]\d{{2}}:\d{{2}}(:\d{{2}}(\.\d{{1,6}})?)?(Z|[+-]\d{{2}}:\d{{2}})?)?') "
+        r"THEN CASE WHEN regexp_matches(trim({x}), '(Z|[+-]\d{{2}}:\d{{2}})$') "
+        "THEN timezone('UTC', TRY_CAST(trim({x}) AS TIMESTAMPTZ)) "
+        "ELSE TRY_CAST(replace(trim({x}), 'T', ' ') AS TIMESTAMP) END END)"),
+    "sp_store_norm": (
+        r"(CASE WHEN regexp_full_match(trim(replace({x}, 'Store-', '')), '[+-]?\d+') "
+        "THEN TRY_CAST(trim(replace({x}, 'Store-', '')) AS INTEGER) END)"),
+    "sp_category": (
+        "(CASE {x} WHEN 'Mobile' THEN 'Electronics' WHEN 'Laptop' THEN 'Electronics' "
+        "WHEN 'Tablet' THEN 'Electronics' WHEN 'Printer' THEN 'Peripherals' "
+        "WHEN 'Smartwatch' THEN 'Wearables' END)"),
+    "sp_flag": (
+        r"(CASE WHEN regexp_full_match(trim({x}), '[+-]?(\d+(\.\d*)?|\.\d+)') "
+        "AND TRY_CAST(trim({x}) AS DECIMAL(38, 18)) = 1 THEN 1 ELSE 0 END)"),
+    "sp_temperature": (
+        r"(CASE WHEN regexp_full_match(trim({x}), '[+-]?(\d+(\.\d*)?|\.\d+)') "
+        "THEN TRY_CAST(trim({x}) AS DOUBLE) END)"),
+    "sp_date": "CAST({x} AS DATE)",
+    "sp_month": "date_trunc('month', {x})",
+}

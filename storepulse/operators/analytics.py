@@ -91,8 +91,8 @@ def customer_monthly_spend(sales: DataFrame) -> DataFrame:
 
 
 def _counted_temperatures(readings: DataFrame) -> DataFrame:
-    return readings.withColumn("temperature", numeric_temperature("Temperature")).where(
-        F.col("temperature").isNotNull() & ~F.isnan("temperature"))
+    return readings.withColumn("_temp", numeric_temperature("Temperature")).where(
+        F.col("_temp").isNotNull())
 
 
 def device_type_temperature_stats(readings: DataFrame) -> DataFrame:
@@ -101,9 +101,9 @@ def device_type_temperature_stats(readings: DataFrame) -> DataFrame:
         F.col("_t").isNotNull())
     return t.groupBy(day_grain("_t").alias("order_date"), "DeviceType").agg(
         F.count(F.lit(1)).alias("readings"),
-        F.min("temperature").alias("min_temp"),
-        F.max("temperature").alias("max_temp"),
-        F.avg("temperature").alias("avg_temp"))
+        F.min("_temp").alias("min_temp"),
+        F.max("_temp").alias("max_temp"),
+        F.avg("_temp").alias("avg_temp"))
 
 
 def anomaly_type_monthly_counts(base: DataFrame) -> DataFrame:
@@ -182,15 +182,15 @@ def temperature_zscore_anomalies(readings: DataFrame, limit: float = ZSCORE_LIMI
     readings is never gathered into one task.
     """
     t = _counted_temperatures(readings)
-    stats = t.groupBy("DeviceType").agg(F.avg("temperature").alias("_mean"),
-                                        F.stddev_pop("temperature").alias("_sd"))
+    stats = t.groupBy("DeviceType").agg(F.avg("_temp").alias("_mean"),
+                                        F.stddev_pop("_temp").alias("_sd"))
     joined = t.alias("t").join(stats.alias("s"),
                                F.col("t.DeviceType").eqNullSafe(F.col("s.DeviceType")), "inner")
-    z = (F.col("temperature") - F.col("_mean")) / F.col("_sd")
+    z = F.try_divide(F.col("_temp") - F.col("_mean"), F.col("_sd"))
     return (joined.where((F.col("_sd") > 0)
-                         & (F.abs(F.col("temperature") - F.col("_mean")) > F.lit(limit) * F.col("_sd")))
+                         & (F.abs(F.col("_temp") - F.col("_mean")) > F.lit(limit) * F.col("_sd")))
             .select(F.col("t.DeviceType").alias("DeviceType"), "DeviceID", "OrderID", "OrderTime",
-                    "temperature", z.alias("z")))
+                    F.col("_temp").alias("temperature"), z.alias("z")))
 
 
 def store_daily_device_health(readings: DataFrame) -> DataFrame:
@@ -201,3 +201,82 @@ def store_daily_device_health(readings: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("readings"),
         F.count_if(F.col("DeviceStatus").isin(*FAILING_STATUSES)).alias("failing"),
         F.count_if(anomaly_flag("AnomalyFlag") == 1).alias("flagged"))
+
+
+# Reference SQL (DuckDB) over the shared CTEs (base, daily, monthly,
+# store_totals, tiers, deduped_sales, deduped_readings).
+REGION_MONTH_ROLLUP_SQL = """
+SELECT CASE GROUPING(order_month, Region) WHEN 0 THEN 'month_region' WHEN 1 THEN 'month'
+            ELSE 'all' END AS level,
+       order_month, Region, SUM(SalesAmount) AS total_sales,
+       CAST(SUM(Quantity) AS BIGINT) AS total_units_sold,
+       COUNT(DISTINCT OrderID) AS distinct_orders
+FROM base GROUP BY ROLLUP (order_month, Region)"""
+STORE_TIER_TRANSITIONS_SQL = """
+SELECT order_month, StoreID, previous_tier, performance_tier,
+       previous_tier <> performance_tier AS changed
+FROM (SELECT *, LAG(performance_tier) OVER w AS previous_tier, LAG(order_month) OVER w AS prev_m
+      FROM tiers WINDOW w AS (PARTITION BY StoreID ORDER BY order_month))
+WHERE prev_m = order_month - INTERVAL 1 MONTH"""
+ROLLING_7DAY_SALES_BY_REGION_SQL = """
+SELECT order_date, Region, SUM(total_sales) OVER w AS trailing_sales,
+       CAST(SUM(distinct_orders) OVER w AS BIGINT) AS trailing_orders
+FROM daily
+WINDOW w AS (PARTITION BY Region ORDER BY order_date
+             RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)"""
+PRODUCT_CATEGORY_MONTHLY_SALES_SQL = """
+SELECT sp_month(t) AS order_month, sp_category(Product) AS ProductCategory,
+       COUNT(*) AS sales_count, SUM(SalesAmount) AS total_sales,
+       CAST(SUM(Quantity) AS BIGINT) AS total_units
+FROM (SELECT *, sp_parse_time(OrderTime) AS t FROM deduped_sales)
+WHERE t IS NOT NULL GROUP BY 1, 2"""
+CUSTOMER_MONTHLY_SPEND_SQL = """
+SELECT CustomerID, sp_month(t) AS order_month, COUNT(*) AS orders,
+       SUM(SalesAmount) AS total_spend, CAST(SUM(Quantity) AS BIGINT) AS total_units
+FROM (SELECT *, sp_parse_time(OrderTime) AS t FROM deduped_sales)
+WHERE t IS NOT NULL AND CustomerID IS NOT NULL GROUP BY 1, 2"""
+DEVICE_TYPE_TEMPERATURE_STATS_SQL = """
+SELECT sp_date(t) AS order_date, DeviceType, COUNT(*) AS readings, MIN(temp) AS min_temp,
+       MAX(temp) AS max_temp, AVG(temp) AS avg_temp
+FROM (SELECT *, sp_parse_time(OrderTime) AS t, sp_temperature(Temperature) AS temp
+      FROM deduped_readings)
+WHERE t IS NOT NULL AND temp IS NOT NULL GROUP BY 1, 2"""
+ANOMALY_TYPE_MONTHLY_COUNTS_SQL = """
+SELECT order_month, AnomalyType, COUNT(*) AS anomaly_rows, COUNT(DISTINCT StoreID) AS stores
+FROM base WHERE AnomalyFlag_Sales = 1 GROUP BY 1, 2"""
+STORE_FAILURE_STREAKS_SQL = """
+SELECT StoreID, CAST(len AS INTEGER) AS longest_streak, s AS streak_start, e AS streak_end
+FROM (SELECT *, row_number() OVER (PARTITION BY StoreID ORDER BY len DESC, s) AS rn
+      FROM (SELECT StoreID, grp, COUNT(*) AS len, MIN(order_date) AS s, MAX(order_date) AS e
+            FROM (SELECT *, order_date - CAST(row_number() OVER (PARTITION BY StoreID
+                                                  ORDER BY order_date) AS INTEGER) AS grp
+                  FROM (SELECT DISTINCT StoreID, order_date FROM store_days
+                        WHERE anomaly_count > 0 AND StoreID IS NOT NULL))
+            GROUP BY StoreID, grp))
+WHERE rn = 1"""
+TOP_STORES_BY_MONTH_SQL = """
+SELECT * FROM (SELECT order_month, StoreID, total_sales,
+                      CAST(RANK() OVER (PARTITION BY order_month ORDER BY total_sales DESC)
+                           AS INTEGER) AS sales_rank
+               FROM store_totals WHERE total_sales IS NOT NULL)
+WHERE sales_rank <= 10"""
+REGION_SALES_SHARE_SQL = """
+SELECT order_month, Region, total_sales,
+       total_sales / NULLIF(SUM(total_sales) OVER (PARTITION BY order_month), 0) AS share
+FROM monthly"""
+TEMPERATURE_ZSCORE_ANOMALIES_SQL = """
+SELECT t.DeviceType, t.DeviceID, t.OrderID, t.OrderTime, t.temp_c AS temperature,
+       (t.temp_c - st.m) / st.sd AS z
+FROM (SELECT *, sp_temperature(Temperature) AS temp_c FROM deduped_readings
+      WHERE sp_temperature(Temperature) IS NOT NULL) t
+JOIN (SELECT DeviceType, AVG(temp) AS m, STDDEV_POP(temp) AS sd
+      FROM (SELECT DeviceType, sp_temperature(Temperature) AS temp FROM deduped_readings)
+      WHERE temp IS NOT NULL GROUP BY DeviceType) st
+  ON t.DeviceType IS NOT DISTINCT FROM st.DeviceType
+WHERE st.sd > 0 AND abs(t.temp_c - st.m) > 3 * st.sd"""
+STORE_DAILY_DEVICE_HEALTH_SQL = """
+SELECT sp_store_norm(StoreID) AS StoreID_norm, sp_date(t) AS order_date, COUNT(*) AS readings,
+       COUNT(*) FILTER (WHERE DeviceStatus IN ('FAIL', 'OFFLINE')) AS failing,
+       COUNT(*) FILTER (WHERE sp_flag(AnomalyFlag) = 1) AS flagged
+FROM (SELECT *, sp_parse_time(OrderTime) AS t FROM deduped_readings)
+WHERE t IS NOT NULL GROUP BY 1, 2"""

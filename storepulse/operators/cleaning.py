@@ -56,3 +56,52 @@ def dedup_device_readings(readings: DataFrame) -> DataFrame:
     keys and both survive.
     """
     return dedup_by_key(fill_missing_device_status(readings), DEVICE_KEY)
+
+
+# Reference SQL (DuckDB): device export with empty fields as NULL, the fills,
+# and the deduplications keeping the smallest row (columns in order, NULLs first).
+DEDUP_SQL = r"""
+readings AS (
+  SELECT NULLIF(OrderID, '') AS OrderID, NULLIF(StoreID, '') AS StoreID,
+         NULLIF(OrderTime, '') AS OrderTime, NULLIF(DeviceType, '') AS DeviceType,
+         NULLIF(DeviceID, '') AS DeviceID, NULLIF(Temperature, '') AS Temperature,
+         NULLIF(DeviceStatus, '') AS DeviceStatus, NULLIF(AnomalyFlag, '') AS AnomalyFlag,
+         NULLIF(AnomalyType, '') AS AnomalyType, NULLIF(FirmwareVersion, '') AS FirmwareVersion
+  FROM device_readings
+),
+filled_readings AS (
+  SELECT OrderID, StoreID, OrderTime, DeviceType, DeviceID, Temperature,
+         coalesce(DeviceStatus, 'UNKNOWN') AS DeviceStatus, AnomalyFlag, AnomalyType,
+         FirmwareVersion
+  FROM readings
+),
+deduped_readings AS (
+  SELECT OrderID, StoreID, OrderTime, DeviceType, DeviceID, Temperature, DeviceStatus,
+         AnomalyFlag, AnomalyType, FirmwareVersion
+  FROM (SELECT *, row_number() OVER (
+          PARTITION BY OrderID, DeviceType, OrderTime
+          ORDER BY StoreID NULLS FIRST, DeviceID NULLS FIRST, Temperature NULLS FIRST,
+                   DeviceStatus NULLS FIRST, AnomalyFlag NULLS FIRST, AnomalyType NULLS FIRST,
+                   FirmwareVersion NULLS FIRST) AS rn
+        FROM filled_readings)
+  WHERE rn = 1
+),
+filled_sales AS (
+  SELECT OrderID, CustomerID, Region, StoreID, coalesce(Product, 'Unknown') AS Product,
+         Quantity, UnitPrice, SalesAmount, OrderTime, DeviceType, Temperature, DeviceStatus,
+         AnomalyFlag, AnomalyType
+  FROM sales
+),
+deduped_sales AS (
+  SELECT OrderID, CustomerID, Region, StoreID, Product, Quantity, UnitPrice, SalesAmount,
+         OrderTime, DeviceType, Temperature, DeviceStatus, AnomalyFlag, AnomalyType
+  FROM (SELECT *, row_number() OVER (
+          PARTITION BY OrderID
+          ORDER BY CustomerID NULLS FIRST, Region NULLS FIRST, StoreID NULLS FIRST,
+                   Product NULLS FIRST, Quantity NULLS FIRST, UnitPrice NULLS FIRST,
+                   SalesAmount NULLS FIRST, OrderTime NULLS FIRST, DeviceType NULLS FIRST,
+                   Temperature NULLS FIRST, DeviceStatus NULLS FIRST, AnomalyFlag NULLS FIRST,
+                   AnomalyType NULLS FIRST) AS rn
+        FROM filled_sales)
+  WHERE rn = 1
+)"""

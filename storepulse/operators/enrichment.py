@@ -69,3 +69,31 @@ def silver_sales_readings(sales: DataFrame, readings: DataFrame) -> DataFrame:
         F.col("r.AnomalyType").alias("AnomalyType"),
     )
     return out.select(*SILVER_COLUMNS)
+
+
+# Reference SQL (DuckDB): the join pairs and the silver rows.
+SILVER_ROWS_SQL = r"""
+pairs AS (
+  SELECT s.OrderID AS s_OrderID, s.CustomerID AS s_CustomerID, s.Region AS s_Region,
+         s.StoreID AS s_StoreID, s.Product AS s_Product, s.Quantity AS s_Quantity,
+         s.UnitPrice AS s_UnitPrice, s.SalesAmount AS s_SalesAmount, s.t AS t,
+         r.OrderID AS r_OrderID, r.DeviceType AS r_DeviceType, r.DeviceID AS r_DeviceID,
+         r.Temperature AS r_Temperature, r.DeviceStatus AS r_DeviceStatus,
+         r.AnomalyFlag AS r_AnomalyFlag, r.AnomalyType AS r_AnomalyType
+  FROM (SELECT *, sp_parse_time(OrderTime) AS t FROM deduped_sales) s
+  JOIN (SELECT *, sp_parse_time(OrderTime) AS t FROM deduped_readings) r
+    ON s.StoreID = r.StoreID AND s.t = r.t
+),
+silver AS (
+  SELECT s_OrderID AS OrderID, s_CustomerID AS CustomerID, sp_store_norm(s_StoreID) AS StoreID_norm,
+         sp_category(s_Product) AS ProductCategory, s_Region AS Region, s_Quantity AS Quantity,
+         s_UnitPrice AS UnitPrice, s_SalesAmount AS SalesAmount, t AS OrderTime,
+         r_DeviceType AS DeviceType, r_Temperature AS Temperature, r_DeviceStatus AS DeviceStatus,
+         sp_flag(r_AnomalyFlag) AS AnomalyFlag_Sales, r_AnomalyType AS AnomalyType
+  FROM pairs
+)"""
+
+JOIN_SALES_DEVICES_SQL = """
+SELECT s_OrderID AS sale_order_id, r_OrderID AS reading_order_id, s_StoreID AS StoreID,
+       t AS OrderTime, r_DeviceType AS DeviceType, r_DeviceID AS DeviceID
+FROM pairs"""

@@ -120,3 +120,53 @@ def store_monthly_totals(base: DataFrame) -> DataFrame:
         F.sum("SalesAmount").alias("total_sales"),
         F.sum(F.col("AnomalyFlag_Sales").cast("long")).alias("anomalies"),
     )
+
+
+# Reference SQL (DuckDB): the gold base and its shared aggregates as CTEs,
+# then one statement per KPI.
+GOLD_BASE_SQL = r"""
+base AS (
+  SELECT OrderID, CustomerID, StoreID_norm AS StoreID, ProductCategory, Region, Quantity,
+         UnitPrice, SalesAmount, OrderTime, DeviceType, Temperature, DeviceStatus,
+         AnomalyFlag_Sales, AnomalyType, sp_date(OrderTime) AS order_date,
+         sp_month(OrderTime) AS order_month
+  FROM silver
+),
+daily AS (
+  SELECT order_date, Region, SUM(SalesAmount) AS total_sales,
+         CAST(SUM(Quantity) AS BIGINT) AS total_units_sold,
+         COUNT(DISTINCT OrderID) AS distinct_orders
+  FROM base GROUP BY order_date, Region
+),
+monthly AS (
+  SELECT order_month, Region, SUM(SalesAmount) AS total_sales,
+         CAST(SUM(Quantity) AS BIGINT) AS total_units_sold,
+         COUNT(DISTINCT OrderID) AS distinct_orders
+  FROM base GROUP BY order_month, Region
+),
+store_days AS (
+  SELECT order_date, StoreID, CAST(SUM(AnomalyFlag_Sales) AS BIGINT) AS anomaly_count,
+         COUNT(OrderID) AS total_transactions
+  FROM base GROUP BY order_date, StoreID
+),
+store_totals AS (
+  SELECT order_month, StoreID, SUM(SalesAmount) AS total_sales,
+         CAST(SUM(AnomalyFlag_Sales) AS BIGINT) AS anomalies
+  FROM base GROUP BY order_month, StoreID
+)"""
+
+PREPARE_GOLD_BASE_SQL = "SELECT * FROM base"
+DAILY_SALES_BY_REGION_SQL = "SELECT * FROM daily"
+MONTHLY_SALES_BY_REGION_SQL = "SELECT * FROM monthly"
+STORE_MONTHLY_TOTALS_SQL = "SELECT * FROM store_totals"
+DAILY_ANOMALY_TREND_BY_STORE_SQL = """
+SELECT order_date, StoreID, anomaly_count, total_transactions,
+       CAST(anomaly_count AS DOUBLE) / NULLIF(total_transactions, 0) AS anomaly_rate
+FROM store_days"""
+DAILY_CONVERSION_IMPACT_BY_STORE_SQL = """
+SELECT order_date, StoreID, anomaly_count AS anomaly_orders, total_transactions AS total_orders,
+       total_transactions - anomaly_count AS successful_orders,
+       CAST(total_transactions - anomaly_count AS DOUBLE) / NULLIF(total_transactions, 0)
+         AS success_rate,
+       CASE WHEN anomaly_count > 0 THEN 1 ELSE 0 END AS had_anomaly_day
+FROM store_days"""

@@ -174,3 +174,77 @@ def daily_to_monthly_reconciliation(daily: DataFrame, monthly: DataFrame,
         F.col("m.distinct_orders").alias("monthly_orders"),
         F.coalesce(matches, F.lit(False)).alias("matches"),
     )
+
+
+# Reference SQL (DuckDB) over the CTEs of messages, deduplication and silver.
+MALFORMED_MESSAGE_QUARANTINE_SQL = """
+SELECT DISTINCT seq_no, hub_partition, enqueued_at, defect AS reason
+FROM parsed_messages WHERE defect IS NOT NULL"""
+MESSAGE_REDELIVERY_AUDIT_SQL = """
+SELECT hub_partition, seq_no, COUNT(*) AS copies
+FROM hub_messages GROUP BY hub_partition, seq_no HAVING COUNT(*) > 1"""
+CONFLICTING_ORDER_DUPLICATES_SQL = """
+SELECT c.OrderID, c.message_count, v.distinct_versions
+FROM (SELECT OrderID, COUNT(*) AS message_count FROM sales
+      WHERE OrderID IS NOT NULL GROUP BY OrderID) c
+JOIN (SELECT OrderID, COUNT(*) AS distinct_versions
+      FROM (SELECT DISTINCT * FROM sales WHERE OrderID IS NOT NULL) GROUP BY OrderID) v
+  ON c.OrderID = v.OrderID
+WHERE v.distinct_versions >= 2"""
+UNMATCHED_SALES_SQL = """
+SELECT s.OrderID, s.StoreID, s.OrderTime,
+       CASE WHEN sp_parse_time(s.OrderTime) IS NULL THEN 'bad_time'
+            WHEN s.StoreID IS NULL THEN 'no_store' ELSE 'no_reading' END AS reason
+FROM deduped_sales s
+WHERE NOT EXISTS (SELECT 1 FROM deduped_readings r WHERE r.StoreID = s.StoreID
+                  AND sp_parse_time(r.OrderTime) = sp_parse_time(s.OrderTime))"""
+ORPHAN_DEVICE_READINGS_SQL = """
+SELECT r.*, CASE WHEN sp_parse_time(r.OrderTime) IS NULL THEN 'bad_time' ELSE 'no_sale' END
+         AS reason
+FROM deduped_readings r
+WHERE NOT EXISTS (SELECT 1 FROM deduped_sales s WHERE r.StoreID = s.StoreID
+                  AND sp_parse_time(r.OrderTime) = sp_parse_time(s.OrderTime))"""
+STORE_ID_SPELLING_CONFLICTS_SQL = """
+SELECT StoreID_norm, COUNT(*) AS spelling_count, list_sort(list(StoreID)) AS spellings
+FROM (SELECT DISTINCT StoreID, sp_store_norm(StoreID) AS StoreID_norm
+      FROM (SELECT StoreID FROM sales UNION ALL SELECT StoreID FROM device_readings)
+      WHERE StoreID IS NOT NULL)
+WHERE StoreID_norm IS NOT NULL
+GROUP BY StoreID_norm HAVING COUNT(*) >= 2"""
+ORDER_TIME_PARSE_FAILURES_SQL = """
+SELECT source, raw AS order_time_raw, COUNT(*) AS row_count
+FROM (SELECT 'sales' AS source, OrderTime AS raw FROM sales
+      UNION ALL SELECT 'readings' AS source, OrderTime AS raw FROM device_readings)
+WHERE raw IS NOT NULL AND sp_parse_time(raw) IS NULL
+GROUP BY source, raw"""
+LATE_SALE_MESSAGES_SQL = """
+SELECT DISTINCT hub_partition, seq_no, OrderID, t AS OrderTime, enqueued_at,
+       CAST((epoch_us(enqueued_at) - epoch_us(t)) // 1000000 AS BIGINT) AS delay_seconds
+FROM (SELECT *, sp_parse_time(OrderTime) AS t FROM parsed_messages)
+WHERE t IS NOT NULL AND epoch_us(enqueued_at) - epoch_us(t) > 3600000000"""
+SILVER_STAGE_COUNTS_SQL = """
+SELECT (SELECT COUNT(*) FROM hub_messages) AS raw_messages,
+       (SELECT COUNT(*) FROM deduped_sales) AS deduped_sales,
+       (SELECT COUNT(*) FROM device_readings) AS raw_readings,
+       (SELECT COUNT(*) FROM deduped_readings) AS deduped_readings,
+       (SELECT COUNT(*) FROM silver) AS silver_rows,
+       (SELECT COUNT(DISTINCT OrderID) FROM silver) AS silver_distinct_orders,
+       (SELECT CAST(coalesce(SUM(AnomalyFlag_Sales), 0) AS BIGINT) FROM silver)
+         AS silver_anomalies"""
+DAILY_TO_MONTHLY_RECONCILIATION_SQL = """
+SELECT m.order_month, m.Region, d.daily_sales, m.total_sales AS monthly_sales,
+       d.daily_units, m.total_units_sold AS monthly_units, d.daily_orders,
+       m.distinct_orders AS monthly_orders,
+       coalesce(((d.daily_sales IS NULL AND m.total_sales IS NULL)
+                 OR (d.daily_sales IS NOT NULL AND m.total_sales IS NOT NULL
+                     AND abs(d.daily_sales - m.total_sales)
+                         <= 1e-9 * greatest(abs(d.daily_sales), abs(m.total_sales))))
+                AND d.daily_units IS NOT DISTINCT FROM m.total_units_sold
+                AND d.daily_orders IS NOT DISTINCT FROM m.distinct_orders, false) AS matches
+FROM monthly m
+LEFT JOIN (SELECT CAST(date_trunc('month', order_date) AS TIMESTAMP) AS order_month, Region,
+                  SUM(total_sales) AS daily_sales, CAST(SUM(total_units_sold) AS BIGINT)
+                    AS daily_units,
+                  CAST(SUM(distinct_orders) AS BIGINT) AS daily_orders
+           FROM daily GROUP BY 1, 2) d
+  ON m.order_month = d.order_month AND m.Region IS NOT DISTINCT FROM d.Region"""

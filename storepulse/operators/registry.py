@@ -92,3 +92,38 @@ def device_out_of_range_readings(readings: DataFrame, registry: DataFrame) -> Da
         F.count(F.lit(1)).alias("readings"),
         F.count_if(out).alias("out_of_range"))
     return per_day.where(F.col("out_of_range") > 0)
+
+
+# Reference SQL (DuckDB): registry rows with UTC timestamps, then the two
+# coverage queries stated directly over registrations (no segments).
+REGISTRY_SQL = r"""
+reg AS (
+  SELECT device_key, device_id, store_code, device_type, model, firmware,
+         timezone('UTC', installed_at) AS installed_at, timezone('UTC', retired_at) AS retired_at,
+         temp_low_c, temp_high_c, timezone('UTC', updated_at) AS updated_at
+  FROM device_registry
+)"""
+UNREGISTERED_DEVICE_READINGS_SQL = """
+SELECT DeviceID, COUNT(*) AS uncovered_readings,
+       DeviceID NOT IN (SELECT device_id FROM reg) AS never_registered
+FROM (SELECT DeviceID, sp_parse_time(OrderTime) AS t FROM readings) rt
+WHERE t IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM reg WHERE reg.device_id = rt.DeviceID AND reg.installed_at <= rt.t
+                      AND (reg.retired_at IS NULL OR rt.t < reg.retired_at))
+GROUP BY DeviceID"""
+DEVICE_OUT_OF_RANGE_READINGS_SQL = """
+SELECT DeviceID, sp_date(t) AS order_date, COUNT(*) AS readings,
+       COUNT(*) FILTER (WHERE temp < temp_low_c OR (temp_high_c IS NOT NULL AND temp > temp_high_c))
+         AS out_of_range
+FROM (SELECT rt.*, reg.temp_low_c, reg.temp_high_c,
+             row_number() OVER (PARTITION BY rt.rid ORDER BY reg.installed_at DESC,
+                                reg.device_key DESC) AS rn
+      FROM (SELECT row_number() OVER () AS rid, DeviceID, sp_parse_time(OrderTime) AS t,
+                   sp_temperature(Temperature) AS temp FROM deduped_readings) rt
+      JOIN reg ON reg.device_id = rt.DeviceID AND reg.installed_at <= rt.t
+              AND (reg.retired_at IS NULL OR rt.t < reg.retired_at)
+      WHERE rt.t IS NOT NULL AND rt.temp IS NOT NULL)
+WHERE rn = 1
+GROUP BY 1, 2
+HAVING COUNT(*) FILTER (WHERE temp < temp_low_c
+                        OR (temp_high_c IS NOT NULL AND temp > temp_high_c)) > 0"""

@@ -80,3 +80,43 @@ def monthly_store_weighted_score(totals: DataFrame, w_sales: float = SALES_WEIGH
     score = F.lit(w_sales) * F.col("sales_norm") - F.lit(w_anomalies) * F.col("anomalies_norm")
     return norm.select("order_month", "StoreID", "sales", "anomalies",
                        score.alias("performance_score"))
+
+
+# Reference SQL (DuckDB) over the store_totals CTE.
+RANKED_SQL = r"""
+ranked AS (
+  SELECT order_month, StoreID, total_sales,
+         PERCENT_RANK() OVER (PARTITION BY order_month ORDER BY total_sales DESC NULLS LAST)
+           AS percent_rank
+  FROM store_totals
+),
+tiers AS (
+  SELECT order_month, StoreID, total_sales,
+         CASE WHEN percent_rank <= 0.2 THEN 'High' WHEN percent_rank <= 0.8 THEN 'Medium'
+              ELSE 'Low' END AS performance_tier
+  FROM ranked
+),
+min_max AS (
+  SELECT order_month, StoreID, total_sales AS sales, anomalies,
+         MIN(total_sales) OVER w AS min_sales, MAX(total_sales) OVER w AS max_sales,
+         MIN(anomalies) OVER w AS min_anomalies, MAX(anomalies) OVER w AS max_anomalies
+  FROM store_totals WINDOW w AS (PARTITION BY order_month)
+),
+normalized AS (
+  SELECT order_month, StoreID, sales, anomalies,
+         CASE WHEN max_sales = min_sales THEN 1.0::DOUBLE
+              ELSE (sales - min_sales) / NULLIF(max_sales - min_sales, 0) END AS sales_norm,
+         CASE WHEN max_anomalies = min_anomalies THEN 0.0::DOUBLE
+              ELSE CAST(anomalies - min_anomalies AS DOUBLE)
+                   / NULLIF(max_anomalies - min_anomalies, 0) END AS anomalies_norm
+  FROM min_max
+)"""
+
+STORE_PERCENT_RANK_SQL = "SELECT * FROM ranked"
+MONTHLY_STORE_PERFORMANCE_TIERS_SQL = "SELECT * FROM tiers"
+STORE_MONTHLY_MIN_MAX_SQL = "SELECT * FROM min_max"
+MIN_MAX_NORMALIZED_KPIS_SQL = "SELECT * FROM normalized"
+MONTHLY_STORE_WEIGHTED_SCORE_SQL = """
+SELECT order_month, StoreID, sales, anomalies,
+       0.8::DOUBLE * sales_norm - 0.2::DOUBLE * anomalies_norm AS performance_score
+FROM normalized"""

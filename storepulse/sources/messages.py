@@ -19,3 +19,48 @@ def parse_sale_messages(messages: DataFrame, keep: list[str] | None = None) -> D
     keep = keep or []
     parsed = messages.select(*keep, parse_sale_body(decode_body("body")).alias("_sale"))
     return parsed.select(*keep, *[F.col(f"_sale.{c}").alias(c) for c in SALE_COLUMNS])
+
+
+# Reference SQL (DuckDB) for the parsed messages, as CTEs over hub_messages:
+# a field takes its value only when the JSON type fits the schema.
+PARSED_MESSAGES_SQL = r"""
+msg_text AS (
+  SELECT seq_no, hub_partition, timezone('UTC', enqueued_at) AS enqueued_at,
+         trim(decode(body)) AS txt
+  FROM hub_messages
+),
+msg_ok AS (
+  SELECT seq_no, hub_partition, enqueued_at, txt, ok, CASE WHEN ok THEN txt ELSE '{}' END AS j
+  FROM (SELECT *, coalesce(CASE WHEN json_valid(txt) THEN json_type(txt) = 'OBJECT' END, false)
+                  AS ok
+        FROM msg_text)
+),
+parsed_messages AS (
+  SELECT seq_no, hub_partition, enqueued_at,
+    CASE WHEN ok THEN json_extract_string(j, '$.OrderID') END AS OrderID,
+    CASE WHEN ok THEN json_extract_string(j, '$.CustomerID') END AS CustomerID,
+    CASE WHEN ok THEN json_extract_string(j, '$.Region') END AS Region,
+    CASE WHEN ok THEN json_extract_string(j, '$.StoreID') END AS StoreID,
+    CASE WHEN ok THEN json_extract_string(j, '$.Product') END AS Product,
+    CASE WHEN ok AND json_type(j, '$.Quantity') IN ('UBIGINT', 'BIGINT')
+         THEN TRY_CAST(json_extract(j, '$.Quantity') AS INTEGER) END AS Quantity,
+    CASE WHEN ok AND json_type(j, '$.UnitPrice') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+         THEN TRY_CAST(json_extract(j, '$.UnitPrice') AS DOUBLE) END AS UnitPrice,
+    CASE WHEN ok AND json_type(j, '$.SalesAmount') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+         THEN TRY_CAST(json_extract(j, '$.SalesAmount') AS DOUBLE) END AS SalesAmount,
+    CASE WHEN ok THEN json_extract_string(j, '$.OrderTime') END AS OrderTime,
+    CASE WHEN ok THEN json_extract_string(j, '$.DeviceType') END AS DeviceType,
+    CASE WHEN ok AND json_type(j, '$.Temperature') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+         THEN TRY_CAST(json_extract(j, '$.Temperature') AS DOUBLE) END AS Temperature,
+    CASE WHEN ok THEN json_extract_string(j, '$.DeviceStatus') END AS DeviceStatus,
+    CASE WHEN ok AND json_type(j, '$.AnomalyFlag') IN ('UBIGINT', 'BIGINT')
+         THEN TRY_CAST(json_extract(j, '$.AnomalyFlag') AS INTEGER) END AS AnomalyFlag,
+    CASE WHEN ok THEN json_extract_string(j, '$.AnomalyType') END AS AnomalyType,
+    CASE WHEN txt IS NULL OR txt = '' THEN 'empty' WHEN NOT ok THEN 'invalid_json' END AS defect
+  FROM msg_ok
+),
+sales AS (
+  SELECT OrderID, CustomerID, Region, StoreID, Product, Quantity, UnitPrice, SalesAmount,
+         OrderTime, DeviceType, Temperature, DeviceStatus, AnomalyFlag, AnomalyType
+  FROM parsed_messages
+)"""

@@ -30,9 +30,19 @@ def read_device_export(spark: SparkSession, path: str) -> DataFrame:
             .option("inferSchema", "false")
             .option("multiLine", "false")
             .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
             .load(path))
 
 
+def write_device_export(df: DataFrame, path: str) -> None:
+    """Write device rows as a headered CSV export that ``read_device_export`` reads back
+    unchanged (surrounding spaces kept, NULL as an empty field)."""
+    (df.write.mode("overwrite").option("header", "true").option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .csv(path))
+
+
 def device_export_frame(readings: DataFrame) -> DataFrame:
     """The device columns as a CSV export holds them: strings, an empty field read as NULL."""
     return readings.select(*[blank_to_null(F.col(c).cast("string")).alias(c)
