@@ -139,6 +139,7 @@ def zorder_cluster(spark: SparkSession, name: str, partition_by: list[str],
     clustered = materialize(zordered(spark.table(name), partition_by, cluster_by), scratch)
     (clustered.write.format(fmt).mode("overwrite").option("path", location)
      .partitionBy(*partition_by).saveAsTable(name))
+    spark.catalog.refreshTable(name)
     return spark.table(name)
 
 

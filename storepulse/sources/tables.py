@@ -18,6 +18,13 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
+def fresh_table(spark: SparkSession, name: str) -> DataFrame:
+    """A table as stored now; drops any file listing cached before another session
+    (such as a streaming micro-batch) rewrote it."""
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
 def _shape(schema: T.StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
@@ -76,16 +83,31 @@ def overwrite_replace_schema(spark: SparkSession, df: DataFrame, name: str, loca
     return spark.table(name)
 
 
+PARTITION_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+
+
+def insert_replacing_partitions(df: DataFrame, name: str) -> None:
+    """Insert ``df`` into an existing partitioned table, replacing only the partitions
+    it holds. ``insertInto`` follows the session's overwrite mode, so the mode is
+    set to dynamic for this write alone."""
+    spark = df.sparkSession
+    previous = spark.conf.get(PARTITION_OVERWRITE_MODE)
+    spark.conf.set(PARTITION_OVERWRITE_MODE, "dynamic")
+    try:
+        df.write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set(PARTITION_OVERWRITE_MODE, previous)
+    spark.catalog.refreshTable(name)
+
+
 def replace_partitions(df: DataFrame, name: str, location: str, partition_by: list[str],
                        fmt: str = "parquet") -> None:
     """Write ``df`` into a partitioned table, replacing only the partitions it holds."""
     spark = df.sparkSession
-    writer = (df.write.format(fmt).option("partitionOverwriteMode", "dynamic")
-              .partitionBy(*partition_by))
     if table_exists(spark, name):
-        writer.mode("overwrite").insertInto(name)
+        insert_replacing_partitions(df.select(*spark.table(name).columns), name)
     else:
-        writer.mode("overwrite").option("path", location).saveAsTable(name)
+        save_table(df, name, location, fmt, partition_by)
 
 
 def materialize(df: DataFrame, fallback_dir: str) -> DataFrame:
@@ -125,6 +147,7 @@ def merge_by_key(spark: SparkSession, source: DataFrame, name: str, location: st
         F.when(take_source, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in cols])
     merged = materialize(merged, scratch)
     merged.write.insertInto(name, overwrite=True)
+    spark.catalog.refreshTable(name)
     return spark.table(name)
 
 
@@ -144,6 +167,7 @@ def upsert_partitions(batch: DataFrame, name: str, location: str, keys: list[str
     if not table_exists(spark, name):
         save_table(batch, name, location, fmt, partition_by, mode="overwrite")
         return
+    spark.catalog.refreshTable(name)
     table = spark.table(name)
     batch = batch.select(*table.columns)
     replace_keys = (replace_keys if replace_keys is not None else batch).select(*keys).distinct()
@@ -153,12 +177,11 @@ def upsert_partitions(batch: DataFrame, name: str, location: str, keys: list[str
         cond = c if cond is None else cond & c
     doomed = table.join(replace_keys, cond, "left_semi").select(*partition_by)
     touched = batch.select(*partition_by).unionByName(doomed).distinct()
-    existing = table.join(touched, partition_by, "left_semi")
+    existing = table.join(touched, partition_by, "left_semi").select(*table.columns)
     cond = None
     for k in keys:
         c = existing[k].eqNullSafe(replace_keys[k])
         cond = c if cond is None else cond & c
     kept = existing.join(replace_keys, cond, "left_anti")
-    merged = materialize(kept.unionByName(batch), scratch)
-    (merged.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .insertInto(name))
+    merged = materialize(kept.unionByName(batch).select(*table.columns), scratch)
+    insert_replacing_partitions(merged, name)

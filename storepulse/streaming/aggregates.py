@@ -22,7 +22,7 @@ from storepulse.functions import (
 from storepulse.operators.cleaning import SALE_FILLS, SALE_KEY, fill_missing
 from storepulse.schemas import DEVICE_COLUMNS
 from storepulse.sources.messages import parse_sale_messages
-from storepulse.sources.tables import upsert_partitions
+from storepulse.sources.tables import fresh_table, materialize, upsert_partitions
 from storepulse.streaming.runner import run_available
 
 HOURLY_TABLE = "sales_by_region_hour"
@@ -35,8 +35,11 @@ def _merge_into(lake: Lakehouse, layer: str, table: str, keys: list[str], scratc
     location = lake.location(layer, table)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch.withColumn("window_day", day_grain("window_start")), name,
-                          location, keys, ["window_day"], f"{scratch}/{batch_id}")
+        # The micro-batch comes from stateful operators; it is computed once and
+        # kept, so the merge's several reads of it never re-run the state update.
+        rows = materialize(batch.withColumn("window_day", day_grain("window_start")),
+                           f"{scratch}/{batch_id}")
+        upsert_partitions(rows, name, location, keys, ["window_day"], f"{scratch}/{batch_id}")
     return merge
 
 
@@ -52,7 +55,7 @@ def stream_sales_by_region_hour(spark: SparkSession, messages: DataFrame,
                         lake.scratch("stream_sales_by_region_hour"))
     writer = hourly.writeStream.outputMode("update").foreachBatch(merge)
     run_available(writer, lake.stream_checkpoint("stream_sales_by_region_hour"))
-    return spark.table(lake.name("gold", HOURLY_TABLE)).select(
+    return fresh_table(spark, lake.name("gold", HOURLY_TABLE)).select(
         "window_start", "Region", "sales_count", "total_sales")
 
 
@@ -84,4 +87,4 @@ def stream_store_anomaly_alerts(spark: SparkSession, readings: DataFrame, lake:
     if not spark.catalog.tableExists(name):
         return counts.sparkSession.createDataFrame(
             [], "StoreID_norm int, window_start timestamp, anomalies bigint")
-    return spark.table(name).select("StoreID_norm", "window_start", "anomalies")
+    return fresh_table(spark, name).select("StoreID_norm", "window_start", "anomalies")

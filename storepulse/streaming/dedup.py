@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from storepulse.catalog import Lakehouse, create_layers
 from storepulse.operators.cleaning import SALE_FILLS, SALE_KEY, fill_missing
 from storepulse.sources.messages import parse_sale_messages
+from storepulse.sources.tables import fresh_table
 from storepulse.streaming.runner import run_available
 
 DEDUP_TABLE = "sale_orders_once"
@@ -26,4 +27,4 @@ def stream_dedup_orders(spark: SparkSession, messages: DataFrame, lake: Lakehous
     writer = (once.writeStream.format(lake.fmt).outputMode("append")
               .option("path", lake.location("silver", DEDUP_TABLE)))
     run_available(writer, lake.stream_checkpoint("stream_dedup_orders"), table=name)
-    return spark.table(name)
+    return fresh_table(spark, name)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.catalog import Lakehouse, create_layers
 from storepulse.sources.messages import parse_sale_messages
+from storepulse.sources.tables import fresh_table
 from storepulse.streaming.runner import run_available
 
 SALES_TABLE = "iot_telemetry"
@@ -23,4 +24,4 @@ def land_sale_stream(spark: SparkSession, messages: DataFrame, lake: Lakehouse)
     writer = (parse_sale_messages(messages).writeStream.format(lake.fmt)
               .outputMode("append").option("path", lake.location("bronze", SALES_TABLE)))
     run_available(writer, lake.stream_checkpoint("land_sale_stream"), table=name)
-    return spark.table(name)
+    return fresh_table(spark, name)

@@ -10,7 +10,7 @@ from storepulse.operators.cleaning import dedup_sale_orders
 from storepulse.operators.enrichment import silver_sales_readings
 from storepulse.schemas import SILVER_COLUMNS
 from storepulse.sources.messages import parse_sale_messages
-from storepulse.sources.tables import upsert_partitions
+from storepulse.sources.tables import fresh_table, materialize, upsert_partitions
 from storepulse.streaming.runner import run_available
 
 UPSERT_TABLE = "iot_cleaned_live"
@@ -36,7 +36,7 @@ def stream_silver_upsert(spark: SparkSession, messages: DataFrame, readings: Dat
     bucket = F.pmod(F.xxhash64("OrderID"), F.lit(buckets)).cast("int")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        sales = dedup_sale_orders(batch)
+        sales = materialize(dedup_sale_orders(batch), f"{scratch}/{batch_id}")
         rows = silver_sales_readings(sales, readings).withColumn("order_bucket", bucket)
         keys = sales.select("OrderID").withColumn("order_bucket", bucket)
         upsert_partitions(rows, name, location, ["OrderID"], ["order_bucket"],
@@ -44,4 +44,4 @@ def stream_silver_upsert(spark: SparkSession, messages: DataFrame, readings: Dat
 
     writer = parse_sale_messages(messages).writeStream.outputMode("append").foreachBatch(merge)
     run_available(writer, lake.stream_checkpoint("stream_silver_upsert"))
-    return spark.table(name).select(*SILVER_COLUMNS)
+    return fresh_table(spark, name).select(*SILVER_COLUMNS)
