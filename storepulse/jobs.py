@@ -102,8 +102,8 @@ def build_gold_layer(spark: SparkSession, source_dir: str) -> DataFrame:
     j = Job(spark, source_dir)
     bronze.build_bronze_layer(spark, j.readings(), j.raw.hub_message_stream(),
                               j.raw.device_registry(), j.lake)
-    built = silver.build_silver_layer(spark, j.lake)
-    return gold.build_gold_layer(spark, built.silver, j.lake)
+    stored = silver.build_silver_table(spark, j.lake)
+    return gold.build_gold_layer(spark, stored.select(*SILVER_COLUMNS), j.lake)
 
 
 def refresh_all_layers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -421,7 +421,8 @@ def monthly_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     j = Job(spark, source_dir)
     return backfill.monthly_backfill(
         spark, j.silver(), j.lake.location("gold", "monthly_sales_by_region_backfill"),
-        j.lake.location("gold", "_monthly_backfill_progress"), run_id="monthly_sales_by_region")
+        j.lake.location("gold", "_monthly_backfill_progress"), run_id="monthly_sales_by_region",
+        scratch=j.lake.scratch("monthly_backfill"))
 
 
 # Streaming ---------------------------------------------------------------------------

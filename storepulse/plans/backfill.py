@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from storepulse.functions import month_grain
 from storepulse.operators.kpis import monthly_sales_by_region, prepare_gold_base
+from storepulse.sources.tables import materialize
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -21,17 +22,19 @@ def _month_key(col):
 
 
 def monthly_backfill(spark: SparkSession, silver: DataFrame, table_path: str,
-                     progress_path: str, run_id: str) -> DataFrame:
+                     progress_path: str, run_id: str, scratch: str) -> DataFrame:
     """Rebuild monthly regional sales month by month, replacing one month per step.
 
     The table is partitioned by month and each step overwrites only its
     month's partition (dynamic partition overwrite). After each step the month
     is appended to a progress log under ``run_id``; a restarted run skips the
     months already logged. Only the list of months (one per calendar month)
-    reaches the driver. Each step filters silver on an OrderTime range, which
-    the Parquet reader uses to skip row groups.
+    reaches the driver. The columns the steps need are checkpointed once
+    (reliably, in the session's checkpoint folder; ``scratch`` only if it
+    names none), so no step recomputes silver.
     """
-    base = prepare_gold_base(silver)
+    base = materialize(prepare_gold_base(silver).select(
+        "OrderID", "Region", "SalesAmount", "Quantity", "OrderTime", "order_month"), scratch)
     months = [r["m"] for r in base.where(F.col("order_month").isNotNull())
               .select(F.unix_seconds("order_month").alias("m")).distinct().orderBy("m").collect()]
     done: set[int] = set()

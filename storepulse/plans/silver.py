@@ -37,6 +37,17 @@ def silver_from_sources(sales: DataFrame, readings: DataFrame) -> DataFrame:
     return silver_sales_readings(dedup_sale_orders(sales), dedup_device_readings(readings))
 
 
+def build_silver_table(spark: SparkSession, lake: Lakehouse) -> DataFrame:
+    """Write ``iot_cleaned`` from the bronze tables (schema merge) and return it as stored."""
+    create_layers(spark, lake, ("silver",))
+    sales = spark.table(lake.name("bronze", SALES_TABLE))
+    readings = spark.table(lake.name("bronze", DEVICE_TABLE))
+    name = lake.name("silver", SILVER_TABLE)
+    overwrite_merge_schema(spark, silver_from_sources(sales, readings), name,
+                           lake.location("silver", SILVER_TABLE), lake.fmt)
+    return spark.table(name)
+
+
 def build_silver_layer(spark: SparkSession, lake: Lakehouse) -> SilverBuild:
     """Build silver from the bronze tables and write its copies.
 
@@ -45,13 +56,8 @@ def build_silver_layer(spark: SparkSession, lake: Lakehouse) -> SilverBuild:
     rows, schema and partitioning. Both copies are written from the stored
     silver table, so the join runs once.
     """
-    create_layers(spark, lake, ("silver",))
-    sales = spark.table(lake.name("bronze", SALES_TABLE))
-    readings = spark.table(lake.name("bronze", DEVICE_TABLE))
+    stored = build_silver_table(spark, lake)
     name = lake.name("silver", SILVER_TABLE)
-    overwrite_merge_schema(spark, silver_from_sources(sales, readings), name,
-                           lake.location("silver", SILVER_TABLE), lake.fmt)
-    stored = spark.table(name)
     partition_silver_by_region(stored, lake.name("silver", REGION_COPY),
                                lake.location("silver", REGION_COPY), lake.fmt)
     write_zordered(region_date_frame(stored), lake.name("silver", ZORDER_COPY),

@@ -14,6 +14,20 @@ def read_parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session has cores.
+
+    A large input arrives as many files and row groups and is read in
+    parallel already; then this returns ``df`` unchanged. A single-row-group
+    file is one split, so the JSON and time parsing that follow would run in
+    one task: such a scan is round-robin repartitioned over the cores first.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def parquet_stream_path(folder: str, name: str) -> str:
     """Path for a file stream over ``<folder>/<name>.parquet``.
 
@@ -61,10 +75,10 @@ class RawSources:
         self.folder = folder.rstrip("/")
 
     def hub_messages(self) -> DataFrame:
-        return read_parquet_table(self.spark, self.folder, "hub_messages")
+        return spread_narrow_scan(read_parquet_table(self.spark, self.folder, "hub_messages"))
 
     def hub_message_stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
-        schema = self.hub_messages().schema
+        schema = read_parquet_table(self.spark, self.folder, "hub_messages").schema
         reader = self.spark.readStream.schema(schema)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -72,14 +86,14 @@ class RawSources:
 
     def device_readings(self) -> DataFrame:
         """Device readings exactly as stored (empty strings kept)."""
-        return read_parquet_table(self.spark, self.folder, "device_readings")
+        return spread_narrow_scan(read_parquet_table(self.spark, self.folder, "device_readings"))
 
     def device_export(self) -> DataFrame:
         """Device readings as the CSV export delivers them (empty fields are NULL)."""
         return device_export_frame(self.device_readings())
 
     def device_export_stream(self) -> DataFrame:
-        schema = self.device_readings().schema
+        schema = read_parquet_table(self.spark, self.folder, "device_readings").schema
         stream = self.spark.readStream.schema(schema).parquet(
             parquet_stream_path(self.folder, "device_readings"))
         return device_export_frame(stream)
