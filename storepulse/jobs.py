@@ -20,7 +20,17 @@ from storepulse.functions import (
     parse_order_time as parse_order_time_col,
     product_category as product_category_col,
 )
-from storepulse.operators import analytics, cleaning, enrichment, kpis, layout, quality, registry, scoring
+from storepulse.operators import (
+    analytics,
+    cleaning,
+    enrichment,
+    kpis,
+    layout,
+    models,
+    quality,
+    registry,
+    scoring,
+)
 from storepulse.plans import backfill, bronze, gold, refresh, silver
 from storepulse.schemas import SILVER_COLUMNS
 from storepulse.sources.messages import parse_sale_messages as parse_messages
@@ -445,3 +455,18 @@ def stream_store_anomaly_alerts(spark: SparkSession, source_dir: str) -> DataFra
 def stream_silver_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     j = Job(spark, source_dir)
     return upsert.stream_silver_upsert(spark, j.raw.hub_message_stream(), j.deduped_readings(), j.lake)
+
+
+# Learned and forecast analyses ------------------------------------------------------------
+
+def store_kmeans_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.store_kmeans_segments(Job(spark, source_dir).base())
+
+
+def anomaly_flag_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.anomaly_flag_classifier(Job(spark, source_dir).deduped_readings())
+
+
+def store_daily_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    daily = models.store_daily_sales(Job(spark, source_dir).deduped_sales())
+    return models.store_daily_sales_forecast(daily)
