@@ -7,14 +7,7 @@ from pyspark.sql import functions as F
 
 from storepulse.functions import month_grain
 from storepulse.operators.kpis import monthly_sales_by_region, prepare_gold_base
-from storepulse.sources.tables import materialize
-
-
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+from storepulse.sources.tables import materialize, path_exists
 
 
 def _month_key(col):
@@ -38,7 +31,7 @@ def monthly_backfill(spark: SparkSession, silver: DataFrame, table_path: str,
     months = [r["m"] for r in base.where(F.col("order_month").isNotNull())
               .select(F.unix_seconds("order_month").alias("m")).distinct().orderBy("m").collect()]
     done: set[int] = set()
-    if _path_exists(spark, progress_path):
+    if path_exists(spark, progress_path):
         done = {r["month_start"] for r in spark.read.parquet(progress_path)
                 .where(F.col("run_id") == run_id).select("month_start").collect()}
     for start in months:
@@ -55,7 +48,7 @@ def monthly_backfill(spark: SparkSession, silver: DataFrame, table_path: str,
         (spark.range(1).select(F.lit(run_id).alias("run_id"), F.lit(start).alias("month_start"),
                                F.current_timestamp().alias("finished_at"))
          .write.mode("append").parquet(progress_path))
-    if not months and not _path_exists(spark, table_path):
+    if not months and not path_exists(spark, table_path):
         empty = monthly_sales_by_region(base).limit(0)
         return empty
     return spark.read.parquet(table_path).select(

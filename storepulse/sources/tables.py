@@ -18,6 +18,32 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or an object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
+def ensure_registered(spark: SparkSession, name: str, location: str, fmt: str = "parquet") -> bool:
+    """Register an existing table folder under ``name`` if the catalog does not know it.
+
+    A session catalog without a persistent metastore forgets tables between
+    sessions while their files (and a stream's checkpoint) remain; merging into
+    such a table must start from its stored rows, not replace them. Returns
+    whether the table exists afterwards.
+    """
+    if table_exists(spark, name):
+        return True
+    if not path_exists(spark, location):
+        return False
+    spark.catalog.createTable(name, path=location, source=fmt)
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
+        spark.catalog.recoverPartitions(name)
+    return True
+
+
 def fresh_table(spark: SparkSession, name: str) -> DataFrame:
     """A table as stored now; drops any file listing cached before another session
     (such as a streaming micro-batch) rewrote it."""
@@ -164,7 +190,7 @@ def upsert_partitions(batch: DataFrame, name: str, location: str, keys: list[str
     Partition columns must not be NULL.
     """
     spark = batch.sparkSession
-    if not table_exists(spark, name):
+    if not ensure_registered(spark, name, location, fmt):
         save_table(batch, name, location, fmt, partition_by, mode="overwrite")
         return
     spark.catalog.refreshTable(name)
