@@ -96,3 +96,18 @@ def test_stream_silver_upsert_keeps_one_version_per_order(spark, lake, arriving)
     per_order = out.groupBy("OrderID").agg(F.countDistinct("SalesAmount", "OrderTime").alias("v"))
     assert per_order.where(F.col("v") > 1).count() == 0
     assert diff_rows(again, collect(out.drop("order_bucket"))) == []
+
+
+def test_restart_after_the_catalog_forgot_the_table(spark, lake, arriving):
+    raw, deliver, stream = arriving
+    deliver(0)
+    stream_sales_by_region_hour(spark, stream(), lake)
+    first = collect(stream_sales_by_region_hour(spark, stream(), lake))
+    # A new session without a persistent metastore sees the files but no table.
+    spark.sql(f"DROP TABLE {lake.name('gold', 'sales_by_region_hour')}")
+    deliver(1)
+    deliver(2)
+    final = collect(stream_sales_by_region_hour(spark, stream(), lake))
+    assert sum(r[2] for r in final) > sum(r[2] for r in first)
+    keys = {(r[0], r[1]) for r in first}
+    assert keys <= {(r[0], r[1]) for r in final}
