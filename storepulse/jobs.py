@@ -457,6 +457,15 @@ def stream_silver_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     return upsert.stream_silver_upsert(spark, j.raw.hub_message_stream(), j.deduped_readings(), j.lake)
 
 
+def firmware_anomaly_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.firmware_anomaly_rates(Job(spark, source_dir).deduped_readings())
+
+
+def registry_firmware_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    j = Job(spark, source_dir)
+    return registry.registry_firmware_drift(j.deduped_readings(), j.raw.device_registry())
+
+
 # Learned and forecast analyses ------------------------------------------------------------
 
 def store_kmeans_segments(spark: SparkSession, source_dir: str) -> DataFrame:

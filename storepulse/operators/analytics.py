@@ -193,6 +193,18 @@ def temperature_zscore_anomalies(readings: DataFrame, limit: float = ZSCORE_LIMI
                     F.col("_temp").alias("temperature"), z.alias("z")))
 
 
+def firmware_anomaly_rates(readings: DataFrame) -> DataFrame:
+    """Per (FirmwareVersion, DeviceType): readings, flagged anomalies and their share.
+
+    Points at firmware releases whose devices flag anomalies more often.
+    """
+    return (readings.groupBy("FirmwareVersion", "DeviceType")
+            .agg(F.count(F.lit(1)).alias("readings"),
+                 F.count_if(anomaly_flag("AnomalyFlag") == 1).alias("flagged"))
+            .withColumn("flag_rate", F.try_divide(F.col("flagged").cast("double"),
+                                                  F.col("readings").cast("double"))))
+
+
 def store_daily_device_health(readings: DataFrame) -> DataFrame:
     """Per store and day, from readings alone: readings, failing statuses, flagged anomalies."""
     t = readings.withColumn("_t", parse_order_time("OrderTime")).where(F.col("_t").isNotNull())
@@ -280,3 +292,8 @@ SELECT sp_store_norm(StoreID) AS StoreID_norm, sp_date(t) AS order_date, COUNT(*
        COUNT(*) FILTER (WHERE sp_flag(AnomalyFlag) = 1) AS flagged
 FROM (SELECT *, sp_parse_time(OrderTime) AS t FROM deduped_readings)
 WHERE t IS NOT NULL GROUP BY 1, 2"""
+FIRMWARE_ANOMALY_RATES_SQL = """
+SELECT FirmwareVersion, DeviceType, COUNT(*) AS readings,
+       COUNT(*) FILTER (WHERE sp_flag(AnomalyFlag) = 1) AS flagged,
+       CAST(COUNT(*) FILTER (WHERE sp_flag(AnomalyFlag) = 1) AS DOUBLE) / COUNT(*) AS flag_rate
+FROM deduped_readings GROUP BY 1, 2"""

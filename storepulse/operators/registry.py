@@ -39,13 +39,15 @@ def registration_segments(registry: DataFrame) -> DataFrame:
         & (F.col("r.retired_at").isNull() | (F.col("r.retired_at") > F.col("g.seg_start"))),
         "inner")
     chosen = in_service.groupBy("g.device_id", "g.seg_start", "g.seg_end").agg(
-        F.max_by(F.struct("r.device_key", "r.temp_low_c", "r.temp_high_c", "r.installed_at"),
+        F.max_by(F.struct("r.device_key", "r.temp_low_c", "r.temp_high_c", "r.installed_at",
+                          "r.firmware"),
                  F.struct("r.installed_at", "r.device_key")).alias("reg"))
     return chosen.select(
         F.col("device_id"), "seg_start", "seg_end",
         F.col("reg.device_key").alias("device_key"),
         F.col("reg.temp_low_c").alias("temp_low_c"),
         F.col("reg.temp_high_c").alias("temp_high_c"),
+        F.col("reg.firmware").alias("firmware"),
     )
 
 
@@ -94,6 +96,23 @@ def device_out_of_range_readings(readings: DataFrame, registry: DataFrame) -> Da
     return per_day.where(F.col("out_of_range") > 0)
 
 
+def registry_firmware_drift(readings: DataFrame, registry: DataFrame) -> DataFrame:
+    """Readings whose reported firmware differs from the registration in service.
+
+    One row per (DeviceID, device_key, registered firmware, reported firmware)
+    with a difference (NULL differs from a value): the number of readings.
+    Readings without a parsable time or a registration in service are left out.
+    """
+    t = (readings.select("DeviceID", "FirmwareVersion", parse_order_time("OrderTime").alias("_t"))
+         .where(F.col("_t").isNotNull()))
+    matched = _with_segment(t, registration_segments(registry), "inner")
+    drift = matched.where(~F.col("x.FirmwareVersion").eqNullSafe(F.col("g.firmware")))
+    return drift.groupBy(F.col("x.DeviceID").alias("DeviceID"), F.col("g.device_key").alias("device_key"),
+                         F.col("g.firmware").alias("registered_firmware"),
+                         F.col("x.FirmwareVersion").alias("reported_firmware")).agg(
+        F.count(F.lit(1)).alias("readings"))
+
+
 # Reference SQL (DuckDB): registry rows with UTC timestamps, then the two
 # coverage queries stated directly over registrations (no segments).
 REGISTRY_SQL = r"""
@@ -127,3 +146,16 @@ WHERE rn = 1
 GROUP BY 1, 2
 HAVING COUNT(*) FILTER (WHERE temp < temp_low_c
                         OR (temp_high_c IS NOT NULL AND temp > temp_high_c)) > 0"""
+REGISTRY_FIRMWARE_DRIFT_SQL = """
+SELECT DeviceID, device_key, firmware AS registered_firmware, FirmwareVersion AS reported_firmware,
+       COUNT(*) AS readings
+FROM (SELECT rt.*, reg.device_key, reg.firmware,
+             row_number() OVER (PARTITION BY rt.rid ORDER BY reg.installed_at DESC,
+                                reg.device_key DESC) AS rn
+      FROM (SELECT row_number() OVER () AS rid, DeviceID, FirmwareVersion,
+                   sp_parse_time(OrderTime) AS t FROM deduped_readings) rt
+      JOIN reg ON reg.device_id = rt.DeviceID AND reg.installed_at <= rt.t
+              AND (reg.retired_at IS NULL OR rt.t < reg.retired_at)
+      WHERE rt.t IS NOT NULL)
+WHERE rn = 1 AND FirmwareVersion IS DISTINCT FROM firmware
+GROUP BY 1, 2, 3, 4"""

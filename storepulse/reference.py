@@ -160,6 +160,8 @@ QUERY_SQL = {
     "monthly_backfill": kpis.MONTHLY_SALES_BY_REGION_SQL,
     "temperature_zscore_anomalies": analytics.TEMPERATURE_ZSCORE_ANOMALIES_SQL,
     "store_daily_device_health": analytics.STORE_DAILY_DEVICE_HEALTH_SQL,
+    "firmware_anomaly_rates": analytics.FIRMWARE_ANOMALY_RATES_SQL,
+    "registry_firmware_drift": registry.REGISTRY_FIRMWARE_DRIFT_SQL,
 }
 
 _CALL = re.compile(r"\b(sp_[a-z_]+)\(([^()]*)\)")
