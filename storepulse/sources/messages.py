@@ -9,6 +9,22 @@ from storepulse.functions import decode_body, parse_sale_body
 from storepulse.schemas import SALE_COLUMNS
 
 
+def read_message_stream(spark, fmt: str, options: dict[str, str],
+                        body_column: str = "body", keep: list[str] | None = None,
+                        schema=None) -> DataFrame:
+    """Subscribe to a message source and return its envelope with a binary ``body``.
+
+    ``fmt`` and ``options`` name any Structured Streaming source (a message bus
+    connector, a file stream); ``body_column`` is the source's payload column
+    (``value`` for Kafka-style sources). No offsets or rate limits are set here;
+    pass them in ``options`` when the source needs them. File sources need
+    ``schema``; bus connectors bring their own.
+    """
+    reader = spark.readStream.format(fmt).options(**options)
+    raw = (reader.schema(schema) if schema is not None else reader).load()
+    return raw.select(*(keep or []), F.col(body_column).cast("binary").alias("body"))
+
+
 def parse_sale_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per message with the 14 sale fields parsed from its body.
 

@@ -111,3 +111,15 @@ def test_restart_after_the_catalog_forgot_the_table(spark, lake, arriving):
     assert sum(r[2] for r in final) > sum(r[2] for r in first)
     keys = {(r[0], r[1]) for r in first}
     assert keys <= {(r[0], r[1]) for r in final}
+
+
+def test_generic_message_stream_reader(spark, lake, scratch_dir):
+    from storepulse.sources.messages import read_message_stream
+    raw = RawSources(spark, data_dir("sf0.001")).hub_messages()
+    folder = f"{scratch_dir}/bus"
+    raw.write.mode("overwrite").parquet(folder)
+    stream = read_message_stream(spark, "parquet", {"path": folder}, keep=["seq_no"],
+                                 schema=raw.schema)
+    assert stream.isStreaming and stream.columns == ["seq_no", "body"]
+    landed = land_sale_stream(spark, stream.select("body"), lake)
+    assert diff_rows(collect(landed), collect(parse_sale_messages(raw))) == []
