@@ -78,3 +78,19 @@ def test_tiers_follow_percent_rank(job):
         ((F.col("percent_rank") <= 0.2) & (F.col("performance_tier") != "High"))
         | ((F.col("percent_rank") > 0.8) & (F.col("performance_tier") != "Low")))
     assert wrong.count() == 0
+
+
+@pytest.mark.parametrize("name", ["silver_stage_counts", "daily_conversion_impact_by_store",
+                                  "monthly_store_weighted_score", "order_time_parse_failures"])
+def test_results_do_not_depend_on_ansi_mode(spark, name):
+    from storepulse import jobs
+    folder = data_dir("odd")
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    results = {}
+    try:
+        for ansi in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", ansi)
+            results[ansi] = collect(getattr(jobs, name)(spark, folder))
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
+    assert diff_rows(results["true"], results["false"]) == []
