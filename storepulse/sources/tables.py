@@ -3,6 +3,7 @@ replacement and key-based merge, all on plain Parquet tables."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -211,3 +212,20 @@ def upsert_partitions(batch: DataFrame, name: str, location: str, keys: list[str
     kept = existing.join(replace_keys, cond, "left_anti")
     merged = materialize(kept.unionByName(batch).select(*table.columns), scratch)
     insert_replacing_partitions(merged, name)
+
+
+# Largest dimension (rows) that is broadcast to every task; above it the join
+# shuffles both sides and AQE splits skewed partitions.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``small`` for broadcast after checking it has at most ``max_rows`` rows.
+
+    The frame is persisted and counted first (one job), so the check costs no
+    second computation. A join against a broadcast side has no shuffle and so
+    no skewed partition, however a hot key is distributed; a larger side is
+    returned as is, for a shuffle join.
+    """
+    kept = small.persist(StorageLevel.MEMORY_AND_DISK)
+    return F.broadcast(kept) if kept.count() <= max_rows else kept
