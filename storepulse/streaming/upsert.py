@@ -33,6 +33,8 @@ def stream_silver_upsert(spark: SparkSession, messages: DataFrame, readings: Dat
     name = lake.name("silver", UPSERT_TABLE)
     location = lake.location("silver", UPSERT_TABLE)
     scratch = lake.scratch("stream_silver_upsert")
+    # The static side is computed once, not once per micro-batch.
+    readings = materialize(readings, f"{scratch}/readings")
     bucket = F.pmod(F.xxhash64("OrderID"), F.lit(buckets)).cast("int")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
