@@ -7,6 +7,8 @@ from itertools import chain
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from storepulse.functions.parsing import strip_space
+
 # Product names and the category each belongs to; any other name has none.
 PRODUCT_CATEGORIES = {
     "Mobile": "Electronics",
@@ -36,7 +38,7 @@ def normalize_store_id(store: Column | str) -> Column:
 
     Surrounding white space is ignored; anything else gives NULL, never an error.
     """
-    digits = F.trim(F.regexp_replace(_col(store), "Store-", ""))
+    digits = strip_space(F.regexp_replace(_col(store), "Store-", ""))
     return F.when(digits.rlike(r"^[+-]?\d+$"), digits.try_cast("int"))
 
 
@@ -52,12 +54,12 @@ def product_category(product: Column | str, mapping: dict[str, str] | None = Non
 
 def anomaly_flag(flag: Column | str) -> Column:
     """1 when the raw flag text is a decimal number equal to 1 ('1', '01', '1.0'), else 0."""
-    t = F.trim(_col(flag).cast("string"))
+    t = strip_space(_col(flag).cast("string"))
     is_one = t.rlike(DECIMAL_PATTERN) & (t.try_cast("decimal(38,18)") == F.lit(1))
     return F.when(is_one, F.lit(1)).otherwise(F.lit(0))
 
 
 def numeric_temperature(text: Column | str) -> Column:
     """Temperature text as a double when it is a finite dot-decimal number, else NULL."""
-    t = F.trim(_col(text))
+    t = strip_space(text)
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))

@@ -18,10 +18,20 @@ MINUTES_ONLY_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})?$"
 ZONED_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
 
 
+# Characters counted as surrounding white space: space, tab, line feed,
+# vertical tab, form feed, carriage return.
+WHITESPACE = " \t\n\x0b\x0c\r"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip_space(c: Column | str) -> Column:
+    """Text without leading and trailing white space."""
+    return F.btrim(_col(c), F.lit(WHITESPACE))
+
+
 def decode_body(body: Column | str) -> Column:
     """Binary message payload as UTF-8 text."""
     return _col(body).cast("string")
@@ -29,14 +39,14 @@ def decode_body(body: Column | str) -> Column:
 
 def is_json_object(text: Column | str) -> Column:
     """True when the text is one JSON object (not empty, truncated, a bare value or an array)."""
-    t = F.trim(_col(text))
+    t = strip_space(text)
     return (F.json_object_keys(t).isNotNull() & t.startswith("{") & t.endswith("}"))
 
 
 def body_defect(text: Column | str) -> Column:
     """Why a body cannot be parsed: 'empty', 'invalid_json', or NULL for a JSON object."""
     t = _col(text)
-    return (F.when(t.isNull() | (F.trim(t) == ""), F.lit("empty"))
+    return (F.when(t.isNull() | (strip_space(t) == ""), F.lit("empty"))
             .when(~is_json_object(t), F.lit("invalid_json")))
 
 
@@ -61,7 +71,7 @@ def parse_order_time(text: Column | str) -> Column:
     zone: a zone-less value gets an explicit 'Z' before the cast, and invalid
     calendar values (month 13, February 30) give NULL, never an error.
     """
-    t = F.trim(_col(text))
+    t = strip_space(text)
     with_seconds = F.when(
         t.rlike(MINUTES_ONLY_PATTERN),
         F.concat(F.substring(t, 1, 16), F.lit(":00"), F.substring(t, 17, 6)),
@@ -95,27 +105,40 @@ def month_index(ts: Column | str) -> Column:
 
 
 # Reference SQL (DuckDB) for the column rules of this package, as templates
-# over one argument {x}; timestamps are naive UTC.
-SQL_FUNCTIONS = {
+# over one argument: {x} is the argument, {t} the argument without
+# surrounding white space. Timestamps are naive UTC.
+SQL_SPACE = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+_SQL_TEMPLATES = {
     "sp_parse_time": (
-        "(CASE WHEN regexp_full_match(trim({x}), "
+        r"(CASE WHEN regexp_full_match({t}, "
         r"'\d{{4}}-\d{{2}}-\d{{2}}([T ]\d{{2}}:\d{{2}}(:\d{{2}}(\.\d{{1,6}})?)?(Z|[+-]\d{{2}}:\d{{2}})?)?') "
-        r"THEN CASE WHEN regexp_matches(trim({x}), '(Z|[+-]\d{{2}}:\d{{2}})$') "
-        "THEN timezone('UTC', TRY_CAST(trim({x}) AS TIMESTAMPTZ)) "
-        "ELSE TRY_CAST(replace(trim({x}), 'T', ' ') AS TIMESTAMP) END END)"),
+        r"THEN CASE WHEN regexp_matches({t}, '(Z|[+-]\d{{2}}:\d{{2}})$') "
+        r"THEN timezone('UTC', TRY_CAST({t} AS TIMESTAMPTZ)) "
+        r"ELSE TRY_CAST(replace({t}, 'T', ' ') AS TIMESTAMP) END END)"),
     "sp_store_norm": (
-        r"(CASE WHEN regexp_full_match(trim(replace({x}, 'Store-', '')), '[+-]?\d+') "
-        "THEN TRY_CAST(trim(replace({x}, 'Store-', '')) AS INTEGER) END)"),
+        r"(CASE WHEN regexp_full_match(trim(replace({x}, 'Store-', ''), {space}), '[+-]?\d+') "
+        r"THEN TRY_CAST(trim(replace({x}, 'Store-', ''), {space}) AS INTEGER) END)"),
     "sp_category": (
         "(CASE {x} WHEN 'Mobile' THEN 'Electronics' WHEN 'Laptop' THEN 'Electronics' "
         "WHEN 'Tablet' THEN 'Electronics' WHEN 'Printer' THEN 'Peripherals' "
         "WHEN 'Smartwatch' THEN 'Wearables' END)"),
     "sp_flag": (
-        r"(CASE WHEN regexp_full_match(trim({x}), '[+-]?(\d+(\.\d*)?|\.\d+)') "
-        "AND TRY_CAST(trim({x}) AS DECIMAL(38, 18)) = 1 THEN 1 ELSE 0 END)"),
+        r"(CASE WHEN regexp_full_match({t}, '[+-]?(\d+(\.\d*)?|\.\d+)') "
+        r"AND TRY_CAST({t} AS DECIMAL(38, 18)) = 1 THEN 1 ELSE 0 END)"),
     "sp_temperature": (
-        r"(CASE WHEN regexp_full_match(trim({x}), '[+-]?(\d+(\.\d*)?|\.\d+)') "
-        "THEN TRY_CAST(trim({x}) AS DOUBLE) END)"),
+        r"(CASE WHEN regexp_full_match({t}, '[+-]?(\d+(\.\d*)?|\.\d+)') "
+        r"THEN TRY_CAST({t} AS DOUBLE) END)"),
     "sp_date": "CAST({x} AS DATE)",
     "sp_month": "date_trunc('month', {x})",
 }
+
+
+class _Template:
+    def __init__(self, text: str):
+        self.text = text
+
+    def format(self, x: str) -> str:
+        return self.text.format(x=x, t=f"trim({x}, {SQL_SPACE})", space=SQL_SPACE)
+
+
+SQL_FUNCTIONS = {name: _Template(text) for name, text in _SQL_TEMPLATES.items()}

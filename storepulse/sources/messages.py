@@ -42,7 +42,7 @@ def parse_sale_messages(messages: DataFrame, keep: list[str] | None = None) -> D
 PARSED_MESSAGES_SQL = r"""
 msg_text AS (
   SELECT seq_no, hub_partition, timezone('UTC', enqueued_at) AS enqueued_at,
-         trim(decode(body)) AS txt
+         trim(decode(body), ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS txt
   FROM hub_messages
 ),
 msg_ok AS (

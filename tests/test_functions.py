@@ -38,6 +38,7 @@ def instant(*args):
     ("2025-03-01T10:00:00", instant(2025, 3, 1, 10)),
     (" 2025-03-01 10:00:00", instant(2025, 3, 1, 10)),
     ("2025-03-01 10:00:00 ", instant(2025, 3, 1, 10)),
+    ("\t2025-03-01 10:00:00\n", instant(2025, 3, 1, 10)),
     ("2025-03-01 10:00:00.123", instant(2025, 3, 1, 10, 0, 0, 123000)),
     ("2025-03-01 10:00:00.123456", instant(2025, 3, 1, 10, 0, 0, 123456)),
     ("2025-03-01T10:00:00Z", instant(2025, 3, 1, 10)),
@@ -80,7 +81,7 @@ def test_grains(spark):
 
 @pytest.mark.parametrize("code, expected", [
     ("Store-001", 1), ("Store-1", 1), (" Store-001", 1), ("Store-001 ", 1),
-    ("Store-Store-7", 7), ("store-001", None), ("STORE-001", None), ("Store-x", None),
+    ("Store-Store-7", 7), ("Store-001\t", 1), ("store-001", None), ("STORE-001", None), ("Store-x", None),
     ("Store-1.0", None), ("Store-99999999999", None), (None, None),
 ])
 def test_normalize_store_id(spark, code, expected):
@@ -98,7 +99,7 @@ def test_product_category(spark, product, expected):
 
 
 @pytest.mark.parametrize("flag, expected", [
-    ("1", 1), ("01", 1), ("1.0", 1), (" 1 ", 1), ("0", 0), ("2", 0), ("1.9", 0),
+    ("1", 1), ("01", 1), ("1.0", 1), (" 1 ", 1), ("1\r\n", 1), ("0", 0), ("2", 0), ("1.9", 0),
     ("true", 0), ("", 0), (None, 0), ("1e0", 0),
 ])
 def test_anomaly_flag(spark, flag, expected):
@@ -121,7 +122,7 @@ BODIES = [
     '{"orderId":"SO-3","Quantity":1}',
     '{"OrderID":"SO-4","Channel":"web","Product":null}',
     '{bad', '', '   ', '{"OrderID": "SO-5", "Quantity": 1, "Sal', '[1,2]', '"text"', '42',
-    '{"OrderID":"SO-6"} trailing',
+    '{"OrderID":"SO-6"} trailing', '\n\t ', '\n{"OrderID":"SO-7"}\n',
 ]
 
 
@@ -137,5 +138,7 @@ def test_parse_sale_body(spark):
     assert got[4] == (None, None, None, None, "invalid_json")
     assert got[5] == (None, None, None, None, "empty")
     assert got[6] == (None, None, None, None, "empty")
-    for row in got[7:]:
+    for row in got[7:12]:
         assert row == (None, None, None, None, "invalid_json")
+    assert got[12] == (None, None, None, None, "empty")
+    assert got[13] == ("SO-7", None, None, None, None)
