@@ -52,11 +52,6 @@ ORDER_TIME_GRAINS_SQL = """
 SELECT t AS OrderTime, sp_date(t) AS order_date, sp_month(t) AS order_month
 FROM (SELECT DISTINCT sp_parse_time(OrderTime) AS t FROM sales)
 WHERE t IS NOT NULL"""
-STANDARDIZE_COLUMN_NAMES_SQL = """
-SELECT OrderID, CustomerID, StoreID_norm AS StoreID, ProductCategory, Region, Quantity,
-       UnitPrice, SalesAmount, OrderTime, DeviceType, Temperature, DeviceStatus,
-       AnomalyFlag_Sales, AnomalyType
-FROM silver"""
 BRONZE_COUNTS_SQL = """
 SELECT 'adls_ingested_iot' AS table_name, COUNT(*) AS row_count FROM device_readings
 UNION ALL SELECT 'iot_telemetry', COUNT(*) FROM hub_messages
@@ -74,17 +69,6 @@ UNION ALL SELECT 'silver', 'iot_cleaned', COUNT(*) FROM silver
 UNION ALL SELECT 'silver', 'iot_cleaned_partitionbyregion', COUNT(*) FROM silver
 UNION ALL SELECT 'silver', 'iot_cleaned_zorder', COUNT(*) FROM silver
 UNION ALL SELECT 'gold' AS layer, * FROM ({GOLD_COUNTS_SQL})"""
-MERGED_SCHEMA_SQL = """
-SELECT device_key, device_id, CAST(NULL AS VARCHAR) AS store_code, model
-FROM reg WHERE device_key % 2 = 0"""
-REPLACED_SCHEMA_SQL = """
-SELECT device_key, device_type, model FROM reg WHERE retired_at IS NULL"""
-UPSERTED_REGISTRY_SQL = """
-SELECT * FROM reg
-UNION ALL
-SELECT -1 AS device_key, device_id, store_code, device_type, model, firmware, installed_at,
-       retired_at, temp_low_c, temp_high_c, updated_at
-FROM (SELECT * FROM reg ORDER BY device_key LIMIT 1)"""
 STORE_ANOMALY_ALERTS_SQL = """
 SELECT sp_store_norm(StoreID) AS StoreID_norm, date_trunc('hour', t) AS window_start,
        COUNT(*) AS anomalies
@@ -94,7 +78,6 @@ WHERE t IS NOT NULL AND sp_store_norm(StoreID) IS NOT NULL
 GROUP BY 1, 2 HAVING COUNT(*) >= 3"""
 
 QUERY_SQL = {
-    "land_device_csv": "SELECT * FROM readings",
     "land_sale_stream": "SELECT * FROM sales",
     "land_registry_snapshot": "SELECT * FROM reg",
     "build_bronze_layer": BRONZE_COUNTS_SQL,
@@ -125,12 +108,8 @@ QUERY_SQL = {
     "partition_silver_by_region": REGION_COPY_SQL,
     "partition_silver_by_region_date": REGION_DATE_COPY_SQL,
     "zorder_cluster_silver": REGION_DATE_COPY_SQL,
-    "overwrite_table": "SELECT * FROM reg",
-    "overwrite_merge_schema": MERGED_SCHEMA_SQL,
-    "overwrite_replace_schema": REPLACED_SCHEMA_SQL,
     "reset_layer_table": "SELECT * FROM reg",
     "prepare_gold_base": kpis.PREPARE_GOLD_BASE_SQL,
-    "standardize_column_names": STANDARDIZE_COLUMN_NAMES_SQL,
     "partition_pruned_read": PARTITION_PRUNED_READ_SQL,
     "malformed_message_quarantine": quality.MALFORMED_MESSAGE_QUARANTINE_SQL,
     "message_redelivery_audit": quality.MESSAGE_REDELIVERY_AUDIT_SQL,
@@ -156,7 +135,6 @@ QUERY_SQL = {
     "region_sales_share": analytics.REGION_SALES_SHARE_SQL,
     "stream_store_anomaly_alerts": STORE_ANOMALY_ALERTS_SQL,
     "stream_silver_upsert": "SELECT * FROM silver",
-    "upsert_device_registry": UPSERTED_REGISTRY_SQL,
     "monthly_backfill": kpis.MONTHLY_SALES_BY_REGION_SQL,
     "temperature_zscore_anomalies": analytics.TEMPERATURE_ZSCORE_ANOMALIES_SQL,
     "store_daily_device_health": analytics.STORE_DAILY_DEVICE_HEALTH_SQL,
