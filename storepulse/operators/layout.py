@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from storepulse.functions import day_grain
 from storepulse.operators.kpis import standardize_column_names
-from storepulse.sources.tables import materialize, save_table
+from storepulse.sources.tables import MAX_RECORDS_PER_FILE, materialize, save_table
 
 # Bits of each column's ordinal in the Z-order key; 2**bits quantile buckets.
 ZORDER_BITS = 8
@@ -138,6 +138,7 @@ def zorder_cluster(spark: SparkSession, name: str, partition_by: list[str],
     location = _table_location(spark, name)
     clustered = materialize(zordered(spark.table(name), partition_by, cluster_by), scratch)
     (clustered.write.format(fmt).mode("overwrite").option("path", location)
+     .option("maxRecordsPerFile", str(MAX_RECORDS_PER_FILE))
      .partitionBy(*partition_by).saveAsTable(name))
     spark.catalog.refreshTable(name)
     return spark.table(name)

@@ -56,11 +56,17 @@ def _shape(schema: T.StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
+# Rows per data file at most; a task holding a large partition writes several
+# files of bounded size instead of one huge file.
+MAX_RECORDS_PER_FILE = 5_000_000
+
+
 def save_table(df: DataFrame, name: str, location: str, fmt: str = "parquet",
                partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
     """Write ``df`` as an external table at ``location``; overwrite replaces rows,
     schema and partitioning."""
-    writer = df.write.format(fmt).mode(mode).option("path", location)
+    writer = (df.write.format(fmt).mode(mode).option("path", location)
+              .option("maxRecordsPerFile", str(MAX_RECORDS_PER_FILE)))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
