@@ -38,9 +38,13 @@ def decode_body(body: Column | str) -> Column:
 
 
 def is_json_object(text: Column | str) -> Column:
-    """True when the text is one JSON object (not empty, truncated, a bare value or an array)."""
+    """True when the text is one JSON object (not empty, truncated, a bare value or an array).
+
+    The strict JSON parser behind ``try_parse_json`` decides validity, so
+    single-quoted names or NaN literals do not pass.
+    """
     t = strip_space(text)
-    return (F.json_object_keys(t).isNotNull() & t.startswith("{") & t.endswith("}"))
+    return (t.startswith("{") & t.endswith("}") & F.try_parse_json(t).isNotNull())
 
 
 def body_defect(text: Column | str) -> Column:

@@ -122,7 +122,7 @@ BODIES = [
     '{"orderId":"SO-3","Quantity":1}',
     '{"OrderID":"SO-4","Channel":"web","Product":null}',
     '{bad', '', '   ', '{"OrderID": "SO-5", "Quantity": 1, "Sal', '[1,2]', '"text"', '42',
-    '{"OrderID":"SO-6"} trailing', '\n\t ', '\n{"OrderID":"SO-7"}\n',
+    '{"OrderID":"SO-6"} trailing', '\n\t ', '\n{"OrderID":"SO-7"}\n', "{'OrderID':'SO-8'}",
 ]
 
 
@@ -142,3 +142,4 @@ def test_parse_sale_body(spark):
         assert row == (None, None, None, None, "invalid_json")
     assert got[12] == (None, None, None, None, "empty")
     assert got[13] == ("SO-7", None, None, None, None)
+    assert got[14] == (None, None, None, None, "invalid_json")
