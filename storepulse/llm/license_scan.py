@@ -68,13 +68,14 @@ def find_licenses(
     # 2 * min(a, b) / (a + b) >= threshold
     ratio = (2 - threshold) / threshold
     paragraphs = F.filter(F.split("text", r"\n[\x20\t\r]*\n"), lambda p: F.instr(p, "\n") > 0)
-    parts = documents.select("doc_id", F.explode(F.concat(F.split("text", "\n"), paragraphs)).alias("part"))
-    words = parts.select("doc_id", words_of(F.col("part")).alias("words"))
+    # What an explode gives out is computed once, where a plain column would be for each template.
+    parts = F.transform(F.concat(F.split("text", "\n"), paragraphs), words_of)
+    words = documents.select("doc_id", F.explode_outer(parts).alias("words"))
     sized = words.where((F.size("words") - 1).between(min(sizes) / ratio, max(sizes) * ratio))
     pairs = F.zip_with(
         F.slice("words", 1, F.size("words") - 1), F.slice("words", 2, F.size("words") - 1), lambda a, b: F.concat_ws(" ", a, b)
     )
-    bigrams = sized.select("doc_id", F.array_distinct(pairs).alias("bigrams"))
+    bigrams = sized.select("doc_id", F.explode(F.array(F.array_distinct(pairs))).alias("bigrams"))
     near = lambda size: F.size("bigrams").between(size / ratio, size * ratio)
     scored = [
         F.when(near(len(own)), F.struct(likeness(F.col("bigrams"), own).alias("likeness"), F.lit(name).alias("license")))
