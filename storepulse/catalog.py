@@ -43,17 +43,18 @@ class Lakehouse:
         return f"{self.root}/_work/{purpose}"
 
     @classmethod
-    def for_source(cls, spark: SparkSession, source: str, prefix: str = "retail") -> "Lakehouse":
-        """A lakehouse under the session's warehouse folder, kept apart per raw source.
+    def for_source(cls, spark: SparkSession, source: str, job: str = "shared",
+                   prefix: str = "retail") -> "Lakehouse":
+        """A lakehouse under the session's warehouse folder for one job over one raw source.
 
-        Two sources never share tables: the namespace prefix and the folder both
-        carry a short tag derived from the source location.
+        Two sources or jobs never share tables: the namespace prefix and the folder
+        carry the job's name and a short tag derived from the source location.
         """
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         base = re.sub(r"[^0-9a-zA-Z]+", "_", source.rstrip("/").rsplit("/", 1)[-1]).strip("_")
         digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:8]
         tag = f"{base}_{digest}".lower()
-        return cls(root=f"{warehouse}/storepulse/{tag}", prefix=f"{prefix}_{tag}")
+        return cls(root=f"{warehouse}/storepulse/{tag}/{job}", prefix=f"{prefix}_{tag}_{job}")
 
 
 def create_layers(spark: SparkSession, lake: Lakehouse, layers=LAYERS) -> None:

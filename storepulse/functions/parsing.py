@@ -54,17 +54,25 @@ def body_defect(text: Column | str) -> Column:
             .when(~is_json_object(t), F.lit("invalid_json")))
 
 
+# The JSON types that a field of each SQL type takes.
+JSON_TYPES = {"string": "STRING", "int": "BIGINT", "double": r"BIGINT|DOUBLE|DECIMAL\(.*\)"}
+
+
 def parse_sale_body(text: Column | str) -> Column:
     """Parse a body into the 14-field sale struct.
 
     Names match case-sensitively and unknown fields are ignored. A missing
-    field, JSON null or a wrongly typed value makes that field alone NULL; a
-    body that is not a JSON object gives a struct of NULLs.
+    field, JSON null or a value of another JSON type (a number for a text, a
+    quoted number) makes that field alone NULL; a body that is not a JSON
+    object gives a struct of NULLs.
     """
-    t = _col(text)
-    parsed = F.from_json(t, SALE_SCHEMA, {"mode": "PERMISSIVE"})
-    return F.when(is_json_object(t), parsed).otherwise(
-        F.lit(None).cast(SALE_SCHEMA))
+    body = F.try_parse_json(strip_space(text))  # other values than objects have no fields
+
+    def field(name: str, kind: str) -> Column:
+        found = F.schema_of_variant(F.try_variant_get(body, f"$.{name}", "variant"))
+        return F.when(found.rlike(f"^({JSON_TYPES[kind]})$"), F.try_variant_get(body, f"$.{name}", kind))
+
+    return F.struct(*(field(f.name, f.dataType.simpleString()).alias(f.name) for f in SALE_SCHEMA.fields))
 
 
 def parse_order_time(text: Column | str) -> Column:

@@ -45,12 +45,14 @@ QUARANTINE_TABLE = "quarantined_messages"
 
 
 class Job:
-    """Inputs and output location shared by the jobs of one raw source folder."""
+    """Inputs of a raw source folder, and the tables of the one job named."""
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, name: str = "shared"):
         self.spark = spark
+        # A message that repeats a field name is still an object; its last value counts.
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
         self.raw = RawSources(spark, source_dir)
-        self.lake = Lakehouse.for_source(spark, source_dir)
+        self.lake = Lakehouse.for_source(spark, source_dir, name)
 
     def sales(self) -> DataFrame:
         return parse_messages(self.raw.hub_messages())
@@ -85,31 +87,31 @@ class Job:
 # Landing and layers ------------------------------------------------------
 
 def land_sale_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    j = Job(spark, source_dir)
+    j = Job(spark, source_dir, "land_sale_stream")
     return ingest.land_sale_stream(spark, j.raw.hub_message_stream(), j.lake)
 
 
 def land_registry_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """The registry Parquet stands for the warehouse table read by ``read_jdbc_table``."""
-    j = Job(spark, source_dir)
+    j = Job(spark, source_dir, "land_registry_snapshot")
     return bronze.land_registry_snapshot(spark, j.raw.device_registry(), j.lake)
 
 
 def build_bronze_layer(spark: SparkSession, source_dir: str) -> DataFrame:
-    j = Job(spark, source_dir)
+    j = Job(spark, source_dir, "build_bronze_layer")
     return bronze.build_bronze_layer(spark, j.readings(), j.raw.hub_message_stream(),
                                      j.raw.device_registry(), j.lake)
 
 
 def build_silver_layer(spark: SparkSession, source_dir: str) -> DataFrame:
-    j = Job(spark, source_dir)
+    j = Job(spark, source_dir, "build_silver_layer")
     bronze.build_bronze_layer(spark, j.readings(), j.raw.hub_message_stream(),
                               j.raw.device_registry(), j.lake)
     return silver.build_silver_layer(spark, j.lake).silver
 
 
 def build_gold_layer(spark: SparkSession, source_dir: str) -> DataFrame:
-    j = Job(spark, source_dir)
+    j = Job(spark, source_dir, "build_gold_layer")
     bronze.build_bronze_layer(spark, j.readings(), j.raw.hub_message_stream(),
                               j.raw.device_registry(), j.lake)
     stored = silver.build_silver_table(spark, j.lake)
@@ -117,20 +119,20 @@ def build_gold_layer(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def refresh_all_layers(spark: SparkSession, source_dir: str) -> DataFrame:
-    j = Job(spark, source_dir)
+    j = Job(spark, source_dir, "refresh_all_layers")
     return refresh.refresh_all_layers(spark, j.readings(), j.raw.hub_message_stream(),
                                       j.raw.device_registry(), j.lake)
 
 
 def reset_layer_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reset the bronze registry copy and reload it from the registry."""
-    j = Job(spark, source_dir)
+    j = Job(spark, source_dir, "reset_layer_table")
     reset_table(spark, j.lake, "bronze", bronze.REGISTRY_TABLE)
     return bronze.land_registry_snapshot(spark, j.raw.device_registry(), j.lake)
 
 
 def gold_table_preview(spark: SparkSession, source_dir: str) -> DataFrame:
-    j = Job(spark, source_dir)
+    j = Job(spark, source_dir, "gold_table_preview")
     table = gold.write_gold_table(spark, kpis.daily_sales_by_region(j.base()),
                                   "daily_sales_by_region", j.lake)
     return preview_rows(table, PREVIEW_ROWS, ["order_date", "Region"])
@@ -210,7 +212,7 @@ def prepare_gold_base(spark: SparkSession, source_dir: str) -> DataFrame:
 # Gold KPIs and scores ------------------------------------------------------
 
 def _gold(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    j = Job(spark, source_dir)
+    j = Job(spark, source_dir, table)
     return gold.write_gold_table(spark, gold.gold_frames(j.silver())[table], table, j.lake)
 
 
@@ -265,7 +267,7 @@ def _region_date_copy(j: Job) -> str:
 
 
 def partition_silver_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
-    j = Job(spark, source_dir)
+    j = Job(spark, source_dir, "partition_silver_by_region")
     create_layers(spark, j.lake, ("silver",))
     name = j.lake.name("silver", silver.REGION_COPY)
     layout.partition_silver_by_region(j.silver(), name,
@@ -274,7 +276,7 @@ def partition_silver_by_region(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def partition_silver_by_region_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    j = Job(spark, source_dir)
+    j = Job(spark, source_dir, "partition_silver_by_region_date")
     name = _region_date_copy(j)
     return spark.table(name).select(*_REGION_DATE_COLUMNS)
 
@@ -283,20 +285,20 @@ _REGION_DATE_COLUMNS = ["StoreID", *[c for c in SILVER_COLUMNS if c != "StoreID_
 
 
 def zorder_cluster_silver(spark: SparkSession, source_dir: str) -> DataFrame:
-    j = Job(spark, source_dir)
+    j = Job(spark, source_dir, "zorder_cluster_silver")
     name = _region_date_copy(j)
     layout.zorder_cluster(spark, name, silver.ZORDER_PARTITIONS, silver.ZORDER_CLUSTER,
-                          j.lake.scratch("zorder_cluster_silver"), j.lake.fmt)
+                          j.lake.location("silver", silver.ZORDER_COPY), j.lake.fmt)
     return spark.table(name).select(*_REGION_DATE_COLUMNS)
 
 
 def table_layout_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    j = Job(spark, source_dir)
+    j = Job(spark, source_dir, "table_layout_profile")
     return layout.table_layout_profile(spark, _region_date_copy(j))
 
 
 def partition_pruned_read(spark: SparkSession, source_dir: str) -> DataFrame:
-    j = Job(spark, source_dir)
+    j = Job(spark, source_dir, "partition_pruned_read")
     name = _region_date_copy(j)
     return layout.partition_pruned_read(spark, name, PRUNED_READ_REGION, PRUNED_READ_DATE).select(
         *_REGION_DATE_COLUMNS)
@@ -305,7 +307,7 @@ def partition_pruned_read(spark: SparkSession, source_dir: str) -> DataFrame:
 # Data quality ------------------------------------------------------------------
 
 def malformed_message_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    j = Job(spark, source_dir)
+    j = Job(spark, source_dir, "malformed_message_quarantine")
     return j.publish(quality.malformed_message_quarantine(j.raw.hub_messages()), "bronze",
                      QUARANTINE_TABLE)
 
@@ -428,32 +430,31 @@ def store_daily_device_health(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def monthly_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
-    j = Job(spark, source_dir)
+    j = Job(spark, source_dir, "monthly_backfill")
     return backfill.monthly_backfill(
         spark, j.silver(), j.lake.location("gold", "monthly_sales_by_region_backfill"),
-        j.lake.location("gold", "_monthly_backfill_progress"), run_id="monthly_sales_by_region",
-        scratch=j.lake.scratch("monthly_backfill"))
+        j.lake.location("gold", "_monthly_backfill_progress"), j.lake.scratch("monthly_backfill"))
 
 
 # Streaming ---------------------------------------------------------------------------
 
 def stream_dedup_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    j = Job(spark, source_dir)
+    j = Job(spark, source_dir, "stream_dedup_orders")
     return dedup.stream_dedup_orders(spark, j.raw.hub_message_stream(), j.lake)
 
 
 def stream_sales_by_region_hour(spark: SparkSession, source_dir: str) -> DataFrame:
-    j = Job(spark, source_dir)
+    j = Job(spark, source_dir, "stream_sales_by_region_hour")
     return aggregates.stream_sales_by_region_hour(spark, j.raw.hub_message_stream(), j.lake)
 
 
 def stream_store_anomaly_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
-    j = Job(spark, source_dir)
+    j = Job(spark, source_dir, "stream_store_anomaly_alerts")
     return aggregates.stream_store_anomaly_alerts(spark, j.raw.device_export_stream(), j.lake)
 
 
 def stream_silver_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    j = Job(spark, source_dir)
+    j = Job(spark, source_dir, "stream_silver_upsert")
     return upsert.stream_silver_upsert(spark, j.raw.hub_message_stream(), j.deduped_readings(), j.lake)
 
 

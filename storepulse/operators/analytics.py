@@ -15,7 +15,6 @@ from storepulse.functions import (
     parse_order_time,
     product_category,
 )
-from storepulse.sources.tables import broadcast_if_small
 
 TOP_STORES = 10
 ROLLING_DAYS = 7
@@ -179,13 +178,13 @@ def temperature_zscore_anomalies(readings: DataFrame, limit: float = ZSCORE_LIMI
     """Readings more than ``limit`` population standard deviations from their type's mean.
 
     Statistics come from a grouped aggregate (one row per device type) that is
-    broadcast back after a size check, not from a window or a shuffle join on
+    joined back, not from a window or a shuffle join on
     the type, so a type with a third of all readings is never gathered into
     one task.
     """
     t = _counted_temperatures(readings)
-    stats = broadcast_if_small(t.groupBy("DeviceType").agg(
-        F.avg("_temp").alias("_mean"), F.stddev_pop("_temp").alias("_sd")))
+    stats = t.groupBy("DeviceType").agg(
+        F.avg("_temp").alias("_mean"), F.stddev_pop("_temp").alias("_sd"))
     joined = t.alias("t").join(stats.alias("s"),
                                F.col("t.DeviceType").eqNullSafe(F.col("s.DeviceType")), "inner")
     z = F.try_divide(F.col("_temp") - F.col("_mean"), F.col("_sd"))

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from storepulse.functions import day_grain
 from storepulse.operators.kpis import standardize_column_names
-from storepulse.sources.tables import MAX_RECORDS_PER_FILE, materialize, save_table
+from storepulse.sources.tables import save_table, table_location
 
 # Bits of each column's ordinal in the Z-order key; 2**bits quantile buckets.
 ZORDER_BITS = 8
@@ -125,33 +125,21 @@ def write_zordered(df: DataFrame, name: str, location: str, partition_by: list[s
 
 
 def zorder_cluster(spark: SparkSession, name: str, partition_by: list[str],
-                   cluster_by: list[str], scratch: str, fmt: str = "parquet") -> DataFrame:
+                   cluster_by: list[str], location: str, fmt: str = "parquet") -> DataFrame:
     """Rewrite a partitioned table so rows inside each partition follow the
     Z-order of ``cluster_by``; rows and partitions do not change.
 
     The table's rows are range-partitioned by (partition columns, Z key) and
     sorted the same way; that order survives the partitioned write, so each
     file covers a narrow range of every clustering column and readers skip
-    files by their min/max statistics. The rows are checkpointed before the
-    rewrite because the write replaces the files they come from.
+    files by their min/max statistics. The rows are written beside the files
+    they come from.
     """
-    location = _table_location(spark, name)
-    clustered = materialize(zordered(spark.table(name), partition_by, cluster_by), scratch)
-    (clustered.write.format(fmt).mode("overwrite").option("path", location)
-     .option("maxRecordsPerFile", str(MAX_RECORDS_PER_FILE))
-     .partitionBy(*partition_by).saveAsTable(name))
-    spark.catalog.refreshTable(name)
+    rows = spark.read.format(fmt).schema(spark.table(name).schema).load(table_location(spark, name))
+    save_table(zordered(rows, partition_by, cluster_by), name, location, fmt, partition_by)
     return spark.table(name)
 
 
-def _table_location(spark: SparkSession, name: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
-    for r in rows:
-        if r["col_name"] == "Location":
-            return r["data_type"]
-    raise ValueError(f"{name} has no location")
-
-
 def table_layout_profile(spark: SparkSession, name: str) -> DataFrame:
     """Rows, data files and bytes per partition of a written table.
 

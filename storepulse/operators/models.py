@@ -31,7 +31,6 @@ SEGMENTS = 3
 SEED = 42
 TRAIN_SHARE_PERCENT = 80
 FORECAST_DAYS = 30
-PROFILE_WEEKS = 8
 
 
 def store_segment_features(base: DataFrame) -> DataFrame:
@@ -89,8 +88,8 @@ def flag_training_frame(readings: DataFrame) -> DataFrame:
 
 
 def anomaly_flag_classifier(readings: DataFrame) -> DataFrame:
-    """Train a logistic regression on device type, temperature and status; score the
-    held-out readings. Returns held-out rows with label, prediction and probability."""
+    """Train a logistic regression on device type, temperature and status, and score
+    all readings. ``is_train`` marks those it was trained on."""
     data = flag_training_frame(readings).persist(StorageLevel.MEMORY_AND_DISK)
     pipeline = Pipeline(stages=[
         StringIndexer(inputCols=["device_type", "device_status"],
@@ -102,11 +101,11 @@ def anomaly_flag_classifier(readings: DataFrame) -> DataFrame:
         LogisticRegression(featuresCol="_features", labelCol="label", maxIter=50, regParam=0.001),
     ])
     model = pipeline.fit(data.where("is_train"))
-    scored = model.transform(data.where(~F.col("is_train")))
+    scored = model.transform(data)
     return scored.select("OrderID", "DeviceID", "OrderTime", "device_type", "device_status",
                          "temperature", F.col("label").cast("int").alias("label"),
                          F.col("prediction").cast("int").alias("prediction"),
-                         vector_to_array("probability")[1].alias("probability"))
+                         vector_to_array("probability")[1].alias("probability"), "is_train")
 
 
 def classifier_auc(scored: DataFrame) -> float:
@@ -125,21 +124,21 @@ def store_daily_sales(sales: DataFrame) -> DataFrame:
         F.sum("SalesAmount").alias("sales"))
 
 
-def store_daily_sales_forecast(daily: DataFrame, days: int = FORECAST_DAYS,
-                               weeks: int = PROFILE_WEEKS) -> DataFrame:
-    """Forecast each store's next ``days`` days of sales from its last ``weeks`` weeks.
+def store_daily_sales_forecast(daily: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
+    """Forecast each store's next ``days`` days of sales from all of its history.
 
-    The forecast for a day is the store's mean sales on that weekday over the
-    profile window, counting days without sales as 0. Dates after each
+    The forecast for a day is the store's mean sales on that weekday since its
+    first day, counting days without sales as 0. Dates after each
     store's last day are generated with ``sequence``; all steps are grouped
     aggregations and equi-joins per store.
     """
-    last = daily.groupBy("StoreID").agg(F.max("order_date").alias("last_day"))
-    window = daily.join(last, "StoreID").where(
-        F.col("order_date") > F.date_sub("last_day", 7 * weeks))
-    totals = window.groupBy("StoreID", F.dayofweek("order_date").alias("weekday")).agg(
+    last = daily.groupBy("StoreID").agg(F.min("order_date").alias("first_day"), F.max("order_date").alias("last_day"))
+    totals = daily.groupBy("StoreID", F.dayofweek("order_date").alias("weekday")).agg(
         F.sum(F.coalesce("sales", F.lit(0.0))).alias("_sum"))
-    profile = totals.withColumn("_mean", F.col("_sum") / F.lit(float(weeks)))
+    # How often the weekday occurs from the first day to the last.
+    ahead = F.pmod(F.col("weekday") - F.dayofweek("first_day"), F.lit(7))
+    times = F.floor((F.date_diff("last_day", "first_day") - ahead) / 7) + 1
+    profile = totals.join(last, "StoreID").select("StoreID", "weekday", (F.col("_sum") / times).alias("_mean"))
     horizon = last.select("StoreID", F.explode(F.sequence(
         F.date_add("last_day", 1), F.date_add("last_day", days))).alias("forecast_date"))
     horizon = horizon.withColumn("weekday", F.dayofweek("forecast_date"))

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.functions import day_grain, numeric_temperature, parse_order_time
-from storepulse.sources.tables import broadcast_if_small
 
 
 def registration_segments(registry: DataFrame) -> DataFrame:
@@ -53,11 +52,11 @@ def registration_segments(registry: DataFrame) -> DataFrame:
 
 
 def _with_segment(readings: DataFrame, segments: DataFrame, how: str) -> DataFrame:
-    """Readings joined to the segment covering their time. The segment table is
-    broadcast when its checked size allows, so a device with a large share of the
-    readings does not make one task of the join."""
+    """Readings joined to the segment covering their time. Spark
+    broadcasts the segments while their size allows, and beyond that splits the
+    readings of a frequent device over several tasks."""
     r = readings.alias("x")
-    g = broadcast_if_small(segments).alias("g")
+    g = segments.alias("g")
     cond = ((F.col("x.DeviceID") == F.col("g.device_id"))
             & (F.col("g.seg_start") <= F.col("x._t"))
             & (F.col("g.seg_end").isNull() | (F.col("x._t") < F.col("g.seg_end"))))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from storepulse.functions import month_grain
 from storepulse.operators.kpis import monthly_sales_by_region, prepare_gold_base
-from storepulse.sources.tables import materialize, path_exists
+from storepulse.sources.tables import path_exists
 
 
 def _month_key(col):
@@ -15,42 +18,44 @@ def _month_key(col):
 
 
 def monthly_backfill(spark: SparkSession, silver: DataFrame, table_path: str,
-                     progress_path: str, run_id: str, scratch: str) -> DataFrame:
+                     progress_path: str, scratch: str) -> DataFrame:
     """Rebuild monthly regional sales month by month, replacing one month per step.
 
-    The table is partitioned by month and each step overwrites only its
-    month's partition (dynamic partition overwrite). After each step the month
-    is appended to a progress log under ``run_id``; a restarted run skips the
-    months already logged. Only the list of months (one per calendar month)
-    reaches the driver. The columns the steps need are checkpointed once
-    (reliably, in the session's checkpoint folder; ``scratch`` only if it
-    names none), so no step recomputes silver.
+    The table is partitioned by month and each step overwrites only its month's
+    partition. After each step the month is logged; a run that was stopped continues
+    after the months it has logged, while a run after a finished one starts afresh
+    and so picks up changed sales. Only the list of months reaches the driver. The
+    columns the steps need are written once, partitioned by month, so a step reads
+    one month.
     """
-    base = materialize(prepare_gold_base(silver).select(
-        "OrderID", "Region", "SalesAmount", "Quantity", "OrderTime", "order_month"), scratch)
-    months = [r["m"] for r in base.where(F.col("order_month").isNotNull())
-              .select(F.unix_seconds("order_month").alias("m")).distinct().orderBy("m").collect()]
-    done: set[int] = set()
-    if path_exists(spark, progress_path):
-        done = {r["month_start"] for r in spark.read.parquet(progress_path)
-                .where(F.col("run_id") == run_id).select("month_start").collect()}
-    for start in months:
-        if start in done:
-            continue
-        lo = F.timestamp_seconds(F.lit(start))
-        hi = F.add_months(F.to_date(lo), 1)
-        step = base.where((F.col("OrderTime") >= lo)
-                          & (F.unix_seconds("OrderTime") < F.unix_date(hi).cast("long") * 86400))
-        rows = monthly_sales_by_region(step).withColumn(
-            "month_key", _month_key(F.date_from_unix_date((F.lit(start) / 86400).cast("int"))))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("month_key").parquet(table_path))
-        (spark.range(1).select(F.lit(run_id).alias("run_id"), F.lit(start).alias("month_start"),
-                               F.current_timestamp().alias("finished_at"))
+    logged = ([r.asDict() for r in spark.read.parquet(progress_path).collect()]
+              if path_exists(spark, progress_path) else [])
+    run = max((r["run"] for r in logged), default=0)
+    if any(r["run"] == run and r["month_key"] is None for r in logged):
+        run += 1
+    done = {r["month_key"] for r in logged if r["run"] == run}
+
+    def log(month_key: int | None) -> None:
+        (spark.createDataFrame([(run, month_key)], "run int, month_key int").coalesce(1)
          .write.mode("append").parquet(progress_path))
-    if not months and not path_exists(spark, table_path):
-        empty = monthly_sales_by_region(base).limit(0)
-        return empty
-    return spark.read.parquet(table_path).select(
+
+    staged = f"{scratch}/run-{uuid.uuid4().hex}"
+    base = prepare_gold_base(silver).select(
+        "OrderID", "Region", "SalesAmount", "Quantity", "OrderTime", "order_month")
+    (base.where(F.col("order_month").isNotNull()).withColumn("month_key", _month_key("order_month"))
+     .repartition("month_key", F.pmod(F.xxhash64("OrderID"), F.lit(16))).write.partitionBy("month_key").parquet(staged))
+    by_month = T.StructType([*base.schema.fields, T.StructField("month_key", T.IntegerType())])
+    base = spark.read.schema(by_month).parquet(staged)
+    months = [r["month_key"] for r in base.select("month_key").distinct().orderBy("month_key").collect()]
+    for month in months:
+        if month not in done:
+            rows = monthly_sales_by_region(base.where(F.col("month_key") == month))
+            (rows.withColumn("month_key", F.lit(month)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("month_key").parquet(table_path))
+            log(month)
+    log(None)
+    if not months:
+        return monthly_sales_by_region(base)
+    return spark.read.parquet(table_path).where(F.col("month_key").isin(months)).select(
         month_grain("order_month").alias("order_month"), "Region", "total_sales",
         "total_units_sold", "distinct_orders")

@@ -17,11 +17,12 @@ from storepulse.operators.layout import (
 )
 from storepulse.plans.bronze import DEVICE_TABLE, SALES_TABLE
 from storepulse.schemas import SILVER_COLUMNS
-from storepulse.sources.tables import overwrite_merge_schema
+from storepulse.sources.tables import overwrite_merge_schema, save_table
 
 SILVER_TABLE = "iot_cleaned"
 REGION_COPY = "iot_cleaned_partitionbyregion"
 ZORDER_COPY = "iot_cleaned_zorder"
+LAYOUT_SUFFIX = "_layout"
 ZORDER_PARTITIONS = ["Region", "order_date"]
 ZORDER_CLUSTER = ["StoreID", "ProductCategory"]
 
@@ -53,7 +54,8 @@ def build_silver_layer(spark: SparkSession, lake: Lakehouse) -> SilverBuild:
 
     ``iot_cleaned`` keeps any existing columns (schema merge); the region copy
     and the region-and-day copy (Z-ordered on store and category) replace
-    rows, schema and partitioning. Both copies are written from the stored
+    rows, schema and partitioning. The rows, files and bytes of each copy's
+    partitions are stored as a table beside it. Both copies are written from the stored
     silver table, so the join runs once.
     """
     stored = build_silver_table(spark, lake)
@@ -63,6 +65,10 @@ def build_silver_layer(spark: SparkSession, lake: Lakehouse) -> SilverBuild:
     write_zordered(region_date_frame(stored), lake.name("silver", ZORDER_COPY),
                    lake.location("silver", ZORDER_COPY), ZORDER_PARTITIONS, ZORDER_CLUSTER,
                    lake.fmt)
-    profiles = {t: table_layout_profile(spark, lake.name("silver", t))
-                for t in (REGION_COPY, ZORDER_COPY)}
+    profiles = {}
+    for copy in (REGION_COPY, ZORDER_COPY):
+        report = f"{copy}{LAYOUT_SUFFIX}"
+        save_table(table_layout_profile(spark, lake.name("silver", copy)), lake.name("silver", report),
+                   lake.location("silver", report), lake.fmt)
+        profiles[copy] = spark.table(lake.name("silver", report))
     return SilverBuild(silver=spark.table(name).select(*SILVER_COLUMNS), profiles=profiles)

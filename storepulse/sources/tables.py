@@ -1,10 +1,16 @@
 """Writing catalog tables: overwrite, schema merge and replace, partition
-replacement and key-based merge, all on plain Parquet tables."""
+replacement and key-based merge, all on plain Parquet tables.
+
+Each overwrite goes to a new folder under the table's location, and the catalog
+then points there. A frame read from the table before keeps its files."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+import time
+import uuid
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +33,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def current_folder(spark: SparkSession, location: str) -> str | None:
+    """The folder of the last finished overwrite under ``location``; ``location``
+    itself for a table that is only appended to; None if there is neither."""
+    if not path_exists(spark, location):
+        return None
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
+    versions = [n for n in names if n.startswith(VERSION_PREFIX)]
+    finished = [n for n in versions if path_exists(spark, f"{location}/{n}/_SUCCESS")]
+    if finished:
+        return f"{location}/{finished[-1]}"
+    return None if versions else location
+
+
 def ensure_registered(spark: SparkSession, name: str, location: str, fmt: str = "parquet") -> bool:
     """Register an existing table folder under ``name`` if the catalog does not know it.
 
@@ -37,9 +58,10 @@ def ensure_registered(spark: SparkSession, name: str, location: str, fmt: str =
     """
     if table_exists(spark, name):
         return True
-    if not path_exists(spark, location):
+    folder = current_folder(spark, location)
+    if folder is None:
         return False
-    spark.catalog.createTable(name, path=location, source=fmt)
+    spark.catalog.createTable(name, path=folder, source=fmt)
     if any(c.isPartition for c in spark.catalog.listColumns(name)):
         spark.catalog.recoverPartitions(name)
     return True
@@ -59,13 +81,16 @@ def _shape(schema: T.StructType) -> list[tuple[str, str]]:
 # Rows per data file at most; a task holding a large partition writes several
 # files of bounded size instead of one huge file.
 MAX_RECORDS_PER_FILE = 5_000_000
+# Folders of a table's overwrites are named by this and their time, so they sort by age.
+VERSION_PREFIX = "version-"
 
 
 def save_table(df: DataFrame, name: str, location: str, fmt: str = "parquet",
                partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
-    """Write ``df`` as an external table at ``location``; overwrite replaces rows,
-    schema and partitioning."""
-    writer = (df.write.format(fmt).mode(mode).option("path", location)
+    """Write ``df`` as an external table in a new folder under ``location``; overwrite
+    replaces rows, schema and partitioning. Earlier folders stay for their readers."""
+    folder = f"{location}/{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    writer = (df.write.format(fmt).mode(mode).option("path", folder)
               .option("maxRecordsPerFile", str(MAX_RECORDS_PER_FILE)))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -80,15 +105,13 @@ def overwrite_table(spark: SparkSession, df: DataFrame, name: str, location: str
     ``SchemaMismatchError`` is raised and the table is left as it was. A table
     that does not exist yet is created.
     """
-    if table_exists(spark, name):
+    if ensure_registered(spark, name, location, fmt):
         current = _shape(spark.table(name).schema)
         incoming = _shape(df.schema)
         if current != incoming:
             raise SchemaMismatchError(
                 f"{name} has columns {current}, the frame has {incoming}")
-        df.write.insertInto(name, overwrite=True)
-    else:
-        save_table(df, name, location, fmt)
+    save_table(df, name, location, fmt)
     return spark.table(name)
 
 
@@ -99,7 +122,7 @@ def overwrite_merge_schema(spark: SparkSession, df: DataFrame, name: str, locati
     Old columns absent from the frame are NULL in every new row. Only the old
     schema is read, so the write never reads the files it replaces.
     """
-    if table_exists(spark, name):
+    if ensure_registered(spark, name, location, fmt):
         old = spark.table(name).schema
         empty = spark.createDataFrame([], old)
         df = empty.unionByName(df, allowMissingColumns=True)
@@ -116,28 +139,27 @@ def overwrite_replace_schema(spark: SparkSession, df: DataFrame, name: str, loca
     return spark.table(name)
 
 
-PARTITION_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
-
-
-def insert_replacing_partitions(df: DataFrame, name: str) -> None:
-    """Insert ``df`` into an existing partitioned table, replacing only the partitions
-    it holds. ``insertInto`` follows the session's overwrite mode, so the mode is
-    set to dynamic for this write alone."""
+def insert_replacing_partitions(df: DataFrame, name: str, fmt: str = "parquet") -> None:
+    """Write ``df`` into an existing partitioned table, replacing only the partitions
+    it holds. The mode is an option of this write, so it affects no other query."""
     spark = df.sparkSession
-    previous = spark.conf.get(PARTITION_OVERWRITE_MODE)
-    spark.conf.set(PARTITION_OVERWRITE_MODE, "dynamic")
-    try:
-        df.write.insertInto(name, overwrite=True)
-    finally:
-        spark.conf.set(PARTITION_OVERWRITE_MODE, previous)
+    parts = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+    (df.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*parts).save(table_location(spark, name)))
+    spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+    return next(r["data_type"] for r in rows if r["col_name"] == "Location")
+
+
 def replace_partitions(df: DataFrame, name: str, location: str, partition_by: list[str],
                        fmt: str = "parquet") -> None:
     """Write ``df`` into a partitioned table, replacing only the partitions it holds."""
     spark = df.sparkSession
-    if table_exists(spark, name):
+    if ensure_registered(spark, name, location, fmt):
         insert_replacing_partitions(df.select(*spark.table(name).columns), name)
     else:
         save_table(df, name, location, fmt, partition_by)
@@ -156,19 +178,19 @@ def materialize(df: DataFrame, fallback_dir: str) -> DataFrame:
 
 
 def merge_by_key(spark: SparkSession, source: DataFrame, name: str, location: str,
-                 key: str, version: str, scratch: str, fmt: str = "parquet") -> DataFrame:
+                 key: str, version: str, fmt: str = "parquet") -> DataFrame:
     """Upsert ``source`` into a table by ``key``.
 
     A source row replaces the target row of its key when its ``version`` is
     later, and is inserted when the key is new; target rows missing from the
     source stay. Merging the same snapshot again changes nothing. The merge is
     one full outer join on the key (a shuffle of both sides, no broadcast of
-    either), materialized before the table is rewritten.
+    either), written beside the rows it was made from.
     """
-    if not table_exists(spark, name):
+    if not ensure_registered(spark, name, location, fmt):
         save_table(source, name, location, fmt)
         return spark.table(name)
-    target = spark.table(name)
+    target = spark.read.format(fmt).load(current_folder(spark, location))
     cols = target.columns
     s = source.select(*cols).alias("s")
     t = target.alias("t")
@@ -178,19 +200,15 @@ def merge_by_key(spark: SparkSession, source: DataFrame, name: str, location: st
                       & (F.col(f"s.{version}") > F.col(f"t.{version}"))))
     merged = joined.select(*[
         F.when(take_source, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in cols])
-    merged = materialize(merged, scratch)
-    merged.write.insertInto(name, overwrite=True)
-    spark.catalog.refreshTable(name)
+    save_table(merged, name, location, fmt)
     return spark.table(name)
 
 
 def upsert_partitions(batch: DataFrame, name: str, location: str, keys: list[str],
-                      partition_by: list[str], scratch: str,
-                      replace_keys: DataFrame | None = None, fmt: str = "parquet") -> None:
+                      partition_by: list[str], scratch: str, fmt: str = "parquet") -> None:
     """Merge ``batch`` into a partitioned table by ``keys`` (NULL matches NULL).
 
-    Existing rows whose key appears in ``replace_keys`` (default: the batch's
-    own keys) are replaced by the batch's rows. Only the partitions the batch
+    A key must always fall into the same partition. Only the partitions the batch
     touches are read, rewritten and swapped in (dynamic partition overwrite);
     the rewritten rows are checkpointed first because the write replaces the
     files they were read from. Replaying a batch gives the same table.
@@ -203,35 +221,9 @@ def upsert_partitions(batch: DataFrame, name: str, location: str, keys: list[str
     spark.catalog.refreshTable(name)
     table = spark.table(name)
     batch = batch.select(*table.columns)
-    replace_keys = (replace_keys if replace_keys is not None else batch).select(*keys).distinct()
-    cond = None
-    for k in keys:
-        c = table[k].eqNullSafe(replace_keys[k])
-        cond = c if cond is None else cond & c
-    doomed = table.join(replace_keys, cond, "left_semi").select(*partition_by)
-    touched = batch.select(*partition_by).unionByName(doomed).distinct()
-    existing = table.join(touched, partition_by, "left_semi").select(*table.columns)
-    cond = None
-    for k in keys:
-        c = existing[k].eqNullSafe(replace_keys[k])
-        cond = c if cond is None else cond & c
-    kept = existing.join(replace_keys, cond, "left_anti")
+    existing = table.join(batch.select(*partition_by).distinct(), partition_by, "left_semi").select(*table.columns)
+    replaced = batch.select(*keys).distinct()
+    same_key = reduce(Column.__and__, (existing[k].eqNullSafe(replaced[k]) for k in keys))
+    kept = existing.join(replaced, same_key, "left_anti")
     merged = materialize(kept.unionByName(batch).select(*table.columns), scratch)
-    insert_replacing_partitions(merged, name)
-
-
-# Largest dimension (rows) that is broadcast to every task; above it the join
-# shuffles both sides and AQE splits skewed partitions.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def broadcast_if_small(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``small`` for broadcast after checking it has at most ``max_rows`` rows.
-
-    The frame is persisted and counted first (one job), so the check costs no
-    second computation. A join against a broadcast side has no shuffle and so
-    no skewed partition, however a hot key is distributed; a larger side is
-    returned as is, for a shuffle join.
-    """
-    kept = small.persist(StorageLevel.MEMORY_AND_DISK)
-    return F.broadcast(kept) if kept.count() <= max_rows else kept
+    insert_replacing_partitions(merged, name, fmt)

@@ -22,7 +22,7 @@ from storepulse.functions import (
 from storepulse.operators.cleaning import SALE_FILLS, SALE_KEY, fill_missing
 from storepulse.schemas import DEVICE_COLUMNS
 from storepulse.sources.messages import parse_sale_messages
-from storepulse.sources.tables import fresh_table, materialize, upsert_partitions
+from storepulse.sources.tables import ensure_registered, fresh_table, materialize, upsert_partitions
 from storepulse.streaming.runner import run_available
 
 HOURLY_TABLE = "sales_by_region_hour"
@@ -55,8 +55,11 @@ def stream_sales_by_region_hour(spark: SparkSession, messages: DataFrame,
                         lake.scratch("stream_sales_by_region_hour"))
     writer = hourly.writeStream.outputMode("update").foreachBatch(merge)
     run_available(writer, lake.stream_checkpoint("stream_sales_by_region_hour"))
-    return fresh_table(spark, lake.name("gold", HOURLY_TABLE)).select(
-        "window_start", "Region", "sales_count", "total_sales")
+    name = lake.name("gold", HOURLY_TABLE)
+    if not ensure_registered(spark, name, lake.location("gold", HOURLY_TABLE), lake.fmt):
+        return spark.createDataFrame(
+            [], "window_start timestamp, Region string, sales_count bigint, total_sales double")
+    return fresh_table(spark, name).select("window_start", "Region", "sales_count", "total_sales")
 
 
 def stream_store_anomaly_alerts(spark: SparkSession, readings: DataFrame, lake: Lakehouse,
@@ -84,7 +87,7 @@ def stream_store_anomaly_alerts(spark: SparkSession, readings: DataFrame, lake:
     writer = counts.writeStream.outputMode("update").foreachBatch(alerts_only)
     run_available(writer, lake.stream_checkpoint("stream_store_anomaly_alerts"))
     name = lake.name("gold", ALERT_TABLE)
-    if not spark.catalog.tableExists(name):
-        return counts.sparkSession.createDataFrame(
+    if not ensure_registered(spark, name, lake.location("gold", ALERT_TABLE), lake.fmt):
+        return spark.createDataFrame(
             [], "StoreID_norm int, window_start timestamp, anomalies bigint")
     return fresh_table(spark, name).select("StoreID_norm", "window_start", "anomalies")

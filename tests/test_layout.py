@@ -15,7 +15,7 @@ def test_pruned_read_touches_only_its_partition(spark):
     folder = data_dir("sf0.001")
     copy = jobs.partition_silver_by_region_date(spark, folder)
     region, day = copy.where(F.col("Region") == "North").select("Region", "order_date").first()
-    name = Lakehouse.for_source(spark, folder).name("silver", "iot_cleaned_zorder")
+    name = Lakehouse.for_source(spark, folder, "partition_silver_by_region_date").name("silver", "iot_cleaned_zorder")
     df = partition_pruned_read(spark, name, region, day)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan
@@ -56,7 +56,7 @@ def test_zorder_keeps_rows_and_narrows_file_ranges(spark, scratch_dir):
     before = [files_covering(spark, name, "StoreID", v) for v in (5, 77, 150)]
     content = sorted(tuple(r) for r in spark.table(name).collect())
     zorder_cluster(spark, name, ["Region", "order_date"], ["StoreID", "ProductCategory"],
-                   f"{scratch_dir}/work")
+                   lake.location("silver", "clustered"))
     after = [files_covering(spark, name, "StoreID", v) for v in (5, 77, 150)]
     assert sorted(tuple(r) for r in spark.table(name).collect()) == content
     assert all(a <= b for a, b in zip(after, before))

@@ -32,8 +32,10 @@ def test_segments_cover_each_store_once_in_sales_order(job):
 
 def test_classifier_beats_the_majority_class_on_held_out_readings(job):
     scored = models.anomaly_flag_classifier(job.deduped_readings())
-    rows = scored.select("label", "prediction").collect()
     total = job.deduped_readings().count()
+    assert scored.count() == total
+    scored = scored.where("not is_train")
+    rows = scored.select("label", "prediction").collect()
     assert 0.1 * total < len(rows) < 0.3 * total
     accuracy = sum(r["label"] == r["prediction"] for r in rows) / len(rows)
     positives = sum(r["label"] for r in rows) / len(rows)
@@ -49,16 +51,18 @@ def test_forecast_equals_a_brute_force_weekday_profile(spark):
     days.append((2, dt.date(2025, 3, 5), 7.5))
     daily = spark.createDataFrame(days, "StoreID int, order_date date, sales double")
     got = {(r[0], r[1]): r[2] for r in
-           models.store_daily_sales_forecast(daily, days=10, weeks=2).collect()}
+           models.store_daily_sales_forecast(daily, days=10).collect()}
     expected = {}
     for store in (1, 2):
         mine = [d for d in days if d[0] == store]
         last = max(d[1] for d in mine)
-        recent = [d for d in mine if d[1] > last - dt.timedelta(days=14)]
+        first = min(d[1] for d in mine)
+        span = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
         for i in range(1, 11):
             day = last + dt.timedelta(days=i)
-            same = [d[2] for d in recent if d[1].weekday() == day.weekday()]
-            expected[(store, day)] = sum(same) / 2
+            same = [d[2] for d in mine if d[1].weekday() == day.weekday()]
+            times = sum(d.weekday() == day.weekday() for d in span)
+            expected[(store, day)] = sum(same) / max(1, times)
     assert got.keys() == expected.keys()
     for key, value in expected.items():
         assert got[key] == pytest.approx(value)

@@ -11,7 +11,7 @@ from tests.conftest import data_dir
 def test_refresh_twice_changes_nothing(spark):
     folder = data_dir("sf0.001")
     first = sorted(tuple(r) for r in jobs.refresh_all_layers(spark, folder).collect())
-    lake = Lakehouse.for_source(spark, folder)
+    lake = Lakehouse.for_source(spark, folder, "refresh_all_layers")
     silver = [tuple(r) for r in spark.table(lake.name("silver", "iot_cleaned")).collect()]
     second = sorted(tuple(r) for r in jobs.refresh_all_layers(spark, folder).collect())
     assert first == second

@@ -75,10 +75,10 @@ def test_merge_by_key_updates_newer_and_inserts_new(spark, lake):
                                      "k bigint, v string, u timestamp"), name, loc)
     source = spark.createDataFrame([(1, "new", d2), (2, "stale", d1), (3, "ins", d1)],
                                    "k bigint, v string, u timestamp")
-    out = merge_by_key(spark, source, name, loc, "k", "u", f"{lake.root}/scratch")
+    out = merge_by_key(spark, source, name, loc, "k", "u")
     want = [(1, "new", d2), (2, "keep", d2), (3, "ins", d1), (9, "extra", d1)]
     assert rows(out) == want
-    assert rows(merge_by_key(spark, source, name, loc, "k", "u", f"{lake.root}/scratch")) == want
+    assert rows(merge_by_key(spark, source, name, loc, "k", "u")) == want
 
 
 def test_upsert_partitions_replaces_keys_in_touched_partitions(spark, lake):
