@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,7 +57,7 @@ def body_defect(text: Column | str) -> Column:
 
 
 # The JSON types that a field of each SQL type takes.
-JSON_TYPES = {"string": "STRING", "int": "BIGINT", "double": r"BIGINT|DOUBLE|DECIMAL\(.*\)"}
+JSON_TYPES = {"string": ("STRING",), "int": ("BIGINT",), "double": ("DECIMAL", "BIGINT", "DOUBLE")}
 
 
 def parse_sale_body(text: Column | str) -> Column:
@@ -70,7 +72,8 @@ def parse_sale_body(text: Column | str) -> Column:
 
     def field(name: str, kind: str) -> Column:
         found = F.schema_of_variant(F.try_variant_get(body, f"$.{name}", "variant"))
-        return F.when(found.rlike(f"^({JSON_TYPES[kind]})$"), F.try_variant_get(body, f"$.{name}", kind))
+        fits = reduce(Column.__or__, (found.startswith(t) for t in JSON_TYPES[kind]))
+        return F.when(fits, F.try_variant_get(body, f"$.{name}", kind))
 
     return F.struct(*(field(f.name, f.dataType.simpleString()).alias(f.name) for f in SALE_SCHEMA.fields))
 
