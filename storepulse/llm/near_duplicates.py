@@ -29,7 +29,7 @@ FREQUENT = 200_000
 LOCAL_COUNT = 3
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
-SET_SCHEMA = "doc_id long, n_shingles long, set_key binary, prefix array<long>"
+SET_SCHEMA = "doc_id long, n_shingles long, n_rare long, set_key binary, prefix array<long>"
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -86,16 +86,21 @@ def least_size(size: Column | int, threshold: int):
     return -(-size * threshold // 100) if isinstance(size, int) else F.ceil(size * threshold / 100)
 
 
+def least_shared(n: Column, m: Column, threshold: int) -> Column:
+    """The fewest members that sets of these sizes share if they reach the threshold."""
+    return F.ceil((n + m) * threshold / (100 + threshold))
+
+
 def indexed_sets(documents: DataFrame, width: int, threshold: int) -> DataFrame:
-    """Each document's set: its size, a 128-bit key and the rarest members, of which
-    two sets that reach the threshold share at least one."""
+    """Each document's set: its size, how many members aren't known as frequent, a 128-bit
+    key and the rarest members, of which two sets that reach the threshold share at least one."""
     frequent = documents.sparkSession.sparkContext.broadcast(frequent_shingles(documents, width))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counts = frequent.value
         for batch in batches:
             for part in text_slices(batch, "text"):
-                sets, keys, prefixes = shingle_sets(part.column("text"), width), [], []
+                sets, keys, rare, prefixes = shingle_sets(part.column("text"), width), [], [], []
                 for own in sets:
                     keys.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest())
                     at = np.searchsorted(known, own)
@@ -103,13 +108,14 @@ def indexed_sets(documents: DataFrame, width: int, threshold: int) -> DataFrame:
                     if len(known):
                         at[at == len(known)] = 0
                         count = np.where(known[at] == own, counts[at], 0)
+                    rare.append(int((count == 0).sum()))
                     rarest = np.argsort(count, kind="stable")[: len(own) - least_size(len(own), threshold) + 1]
                     prefixes.append(own[rarest].view(np.int64))
                 arrays = [
-                    part.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(keys, pa.binary()),
-                    pa.array(prefixes, pa.list_(pa.int64())),
+                    part.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(rare, pa.int64()),
+                    pa.array(keys, pa.binary()), pa.array(prefixes, pa.list_(pa.int64())),
                 ]
-                yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "n_shingles", "set_key", "prefix"])
+                yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "n_shingles", "n_rare", "set_key", "prefix"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(index, SET_SCHEMA)
 
@@ -143,17 +149,17 @@ def verified(pairs: DataFrame, documents: DataFrame, width: int, threshold: int)
 def similarity_links(sets: DataFrame, documents: DataFrame, width: int, threshold: int) -> DataFrame:
     """Links (a, b) that connect all documents of the given sets which reach the
     threshold, directly or through others. Each set has one document here."""
-    entries = sets.select("doc_id", "n_shingles", F.posexplode("prefix").alias("position", "shingle"))
-    # Sets of similar size meet at the head of their list: its smallest document.
+    entries = sets.select("doc_id", "n_shingles", "n_rare", F.posexplode("prefix").alias("position", "shingle"))
+    # Sets of similar size meet at the head of their list: the one with the fewest members
+    # of its own, which is the closest to what a group of edited copies has in common.
     band = F.floor(F.log("n_shingles") / F.log(F.lit(100.0 / threshold)))
     lists = entries.withColumn("band", band)
-    heads = lists.groupBy("shingle", "band").agg(F.min("doc_id").alias("head"), F.count(F.lit(1)).alias("in_band"))
-    sizes = heads.groupBy("shingle").agg(F.sum("in_band").alias("listed"))
-    shared = sizes.where("listed > 1").select("shingle")
-    lists = stored(lists.join(shared, "shingle", "left_semi"), "shingle-index")
+    sizes = lists.groupBy("shingle").agg(F.count(F.lit(1)).alias("listed"))
+    lists = stored(lists.join(sizes.where("listed > 1").select("shingle"), "shingle", "left_semi"), "shingle-index")
 
-    heads = lists.groupBy("shingle", "band").agg(F.min("doc_id").alias("head"))
-    met = lists.join(heads, ["shingle", "band"]).where("head < doc_id").groupBy("doc_id", "head").agg(F.count(F.lit(1)).alias("n"))
+    heads = lists.groupBy("shingle", "band").agg(F.min(F.struct("n_rare", "doc_id")).alias("head"))
+    heads = heads.select("shingle", "band", F.col("head.doc_id").alias("head"))
+    met = lists.join(heads, ["shingle", "band"]).where("head <> doc_id").groupBy("doc_id", "head").agg(F.count(F.lit(1)).alias("n"))
     first = met.groupBy("doc_id").agg(F.max(F.struct("n", -F.col("head"))).alias("best"))
     pairs = first.where("best.n > 1").select(F.col("doc_id").alias("a"), (-F.col("best.col2")).alias("b"))
     around = stored(verified(pairs, documents, width, threshold), "near-heads")
@@ -163,22 +169,34 @@ def similarity_links(sets: DataFrame, documents: DataFrame, width: int, threshol
     placed = lists.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     placed = placed.withColumn("component", F.coalesce("component", "doc_id")).select("shingle", "doc_id", "n_shingles", "position", "component")
     placed = stored(placed, "placed-index")
-    mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = placed.join(mixed.select("shingle"), "shingle", "left_semi")
-    x, y = placed.alias("x"), placed.alias("y")
+    pairs = stored(possible_pairs(placed, sets, threshold), "similar-pairs")
+    return around.union(verified(pairs, documents, width, threshold))
+
+
+def possible_pairs(placed: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
+    """The pairs (a, b) of sets in different components that may reach the threshold,
+    from index lists of (shingle, doc_id, n_shingles, position, component)."""
+    # The largest component of a list is compared with the others only, never with itself.
+    shares = placed.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
+    lists = shares.groupBy("shingle").agg(F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("listed"))
+    mixed = lists.where("listed > largest.n").select("shingle", F.col("largest.component").alias("largest"))
+    placed = placed.join(mixed, "shingle").withColumn("in_largest", F.col("component") == F.col("largest")).drop("largest")
+    x, y = placed.where(~F.col("in_largest")).alias("x"), placed.alias("y")
     n, m = F.col("x.n_shingles"), F.col("y.n_shingles")
-    needed = F.ceil((n + m) * threshold / (100 + threshold))
-    # The members before a shared one differ, so sets that list it at distant positions are skipped.
-    left_after = F.least(n - F.col("x.position"), m - F.col("y.position")) + F.least("x.position", "y.position")
-    close = (F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.component") != F.col("y.component"))
-    close &= (F.least(n, m) >= least_size(F.greatest(n, m), threshold)) & (left_after >= needed)
+    close = (F.col("x.component") != F.col("y.component")) & (F.col("y.in_largest") | (F.col("x.doc_id") < F.col("y.doc_id")))
+    close &= F.least(n, m) >= least_size(F.greatest(n, m), threshold)
+    # All that two sets share comes at or after their first shared member, so that one has
+    # enough members behind it in both sets. Lists are skipped beyond these positions.
+    close &= F.least(n - F.col("x.position"), m - F.col("y.position")) >= least_shared(n, m, threshold)
     met = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & close)
-    counted = met.groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).agg(
-        F.count(F.lit(1)).alias("shared"), F.first(needed).alias("needed"), F.first(F.greatest(least_size(n, threshold), least_size(m, threshold))).alias("rest")
-    )
-    # What isn't indexed adds at most `rest` - 1 to the shared members.
-    pairs = stored(counted.where("shared + rest - 1 >= needed").select("a", "b"), "similar-pairs")
-    return around.union(verified(pairs, documents, width, threshold))
+    pairs = met.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
+
+    # What isn't indexed of a set adds at most `rest` - 1 to the indexed members they share.
+    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("prefix").alias(f"prefix_{name}"))
+    n, m = F.col("n_a"), F.col("n_b")
+    rest = F.greatest(least_size(n, threshold), least_size(m, threshold))
+    shared = F.size(F.array_intersect("prefix_a", "prefix_b"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(shared + rest - 1 >= least_shared(n, m, threshold)).select("a", "b")
 
 
 def near_duplicate_groups(documents: DataFrame, width: int = 5, threshold: int = 80) -> DataFrame:
@@ -192,7 +210,7 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, threshold: int =
     sets = stored(indexed_sets(documents, width, threshold), "shingle-prefixes")
     named = sets.where("doc_id is not null and n_shingles > 0")
     distinct = stored(
-        named.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("prefix").alias("prefix")),
+        named.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("n_rare").alias("n_rare"), F.first("prefix").alias("prefix")),
         "distinct-sets",
     )
     components = connected_components(similarity_links(distinct, documents, width, threshold))
