@@ -1,35 +1,37 @@
 """Physical layouts of silver: partitioned copies, Z-order clustering inside
 partitions, and a profile of what a write produced.
 
-Writes range-partition the rows on the partition columns plus a finer key
-before writing, so each task writes a contiguous slice of partitions (few,
-large files) and a partition that holds a third of the rows is split across
-tasks by the finer key instead of landing in one task.
+Rows of one partition are brought together before a write, so it makes few,
+large files. The number of tasks follows the data, and a partition that holds
+a third of the rows is split over several tasks.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storepulse.functions import day_grain
 from storepulse.operators.kpis import standardize_column_names
-from storepulse.sources.tables import save_table, table_location
+from storepulse.sources.tables import MAX_RECORDS_PER_FILE, save_table, table_location
 
 # Bits of each column's ordinal in the Z-order key; 2**bits quantile buckets.
 ZORDER_BITS = 8
 
 
 def write_partitioned(df: DataFrame, name: str, location: str, partition_by: list[str],
-                      spread_by: list[str], fmt: str = "parquet",
-                      num_partitions: int | None = None) -> None:
-    """Write ``df`` partitioned by ``partition_by``; rows are range-partitioned on
-    the partition columns then ``spread_by`` and sorted within each task."""
-    order = [*partition_by, *spread_by]
+                      sort_by: list[str], fmt: str = "parquet") -> None:
+    """Write ``df`` partitioned by ``partition_by``, sorted by ``sort_by`` within each file.
+
+    The rebalance hint lets Spark split large partitions and merge small ones
+    by their measured bytes.
+    """
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    laid_out = (df.hint("rebalance", *[F.col(c) for c in partition_by])
+                .sortWithinPartitions(*partition_by, *sort_by))
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     save_table(laid_out, name, location, fmt, partition_by)
 
@@ -57,11 +59,7 @@ def partition_silver_by_region_date(silver: DataFrame, name: str, location: str,
 
 
 def _order_preserving_number(c, dtype: T.DataType):
-    """A number whose order follows the column's order (strings: first 7 bytes)."""
-    if isinstance(dtype, T.StringType):
-        head = F.substring(F.hex(F.encode(c, "UTF-8")), 1, 14)
-        padded = F.rpad(head, 14, "0")
-        return F.conv(padded, 16, 10).cast("long")
+    """A number whose order follows the column's order."""
     if isinstance(dtype, (T.DateType,)):
         return F.unix_date(c).cast("double")
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
@@ -69,32 +67,42 @@ def _order_preserving_number(c, dtype: T.DataType):
     return c.cast("double")
 
 
-def _below(value):
-    return lambda bound: bound < value
+def _text_bounds(df: DataFrame, column: str, buckets: int) -> list[str]:
+    """The first value of each of at most ``buckets`` ranges of a text column's
+    distinct values, without the lowest range."""
+    ranges = (df.select(F.col(column).alias("value")).where(F.col("value").isNotNull()).distinct()
+              .repartitionByRange(buckets, "value").withColumn("range", F.spark_partition_id()))
+    firsts = ranges.groupBy("range").agg(F.min("value").alias("first")).select("first").collect()
+    return sorted((row["first"] for row in firsts), key=lambda text: text.encode())[1:]
+
+
+def _up_to(value):
+    return lambda bound: bound <= value
 
 
 def zorder_key(df: DataFrame, columns: list[str], bits: int = ZORDER_BITS):
     """A Z-order (bit-interleaved) key over ``columns``.
 
-    Each column becomes an ordinal: the number of its approximate quantile
-    boundaries (2**bits - 1 of them, computed in one pass by Spark and the only
-    thing that reaches the driver) lying below the value. NULL gets its own
-    ordinal after all values. The ordinals' bits are interleaved, so rows close
+    Each column becomes an ordinal: the number of boundaries (2**bits - 1 at
+    most, the only thing that reaches the driver) up to the value. They are
+    approximate quantiles, or for text the starts of even ranges of its distinct
+    values. NULL gets its own ordinal after all values. The ordinals' bits are interleaved, so rows close
     in every column are close in the key.
     """
     buckets = 2 ** bits
     probs = [i / buckets for i in range(1, buckets)]
-    numbers = {c: _order_preserving_number(F.col(c), df.schema[c].dataType) for c in columns}
-    quantiles = df.select(*[F.percentile_approx(numbers[c], probs, 1000).alias(c)
-                            for c in columns]).first()
+    texts = [c for c in columns if isinstance(df.schema[c].dataType, T.StringType)]
+    values = {c: F.col(c) if c in texts else _order_preserving_number(F.col(c), df.schema[c].dataType)
+              for c in columns}
+    bounds = {c: _text_bounds(df, c, buckets) for c in texts}
+    if len(texts) < len(columns):
+        quantiles = df.select(*[F.percentile_approx(values[c], probs, 1000).alias(c)
+                                for c in columns if c not in texts]).first().asDict()
+        bounds |= {c: sorted(set(found or [])) for c, found in quantiles.items()}
     ordinals = []
     for c in columns:
-        bounds = sorted({float(b) for b in (quantiles[c] or [])})
-        if bounds:
-            arr = F.array(*[F.lit(b) for b in bounds])
-            rank = F.size(F.filter(arr, _below(numbers[c].cast("double"))))
-        else:
-            rank = F.lit(0)
+        rank = (F.size(F.filter(F.array(*[F.lit(b) for b in bounds[c]]), _up_to(values[c])))
+                if bounds[c] else F.lit(0))
         ordinals.append(F.when(F.col(c).isNull(), F.lit(buckets)).otherwise(rank).cast("long"))
     width = bits + 1
     key = F.lit(0).cast("long")
@@ -108,10 +116,12 @@ def zorder_key(df: DataFrame, columns: list[str], bits: int = ZORDER_BITS):
 
 def zordered(df: DataFrame, partition_by: list[str], cluster_by: list[str]) -> DataFrame:
     """Rows range-partitioned by (partition columns, Z key of ``cluster_by``) and
-    sorted the same way; the key itself is dropped again."""
+    sorted the same way; the key itself is dropped again. There is a task for
+    each full data file, and at least as many as the session shuffles with."""
     cols = df.columns
     keyed = df.withColumn("_z", zorder_key(df, cluster_by))
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+            math.ceil(df.count() / MAX_RECORDS_PER_FILE))
     order = [*partition_by, "_z"]
     return keyed.repartitionByRange(n, *order).sortWithinPartitions(*order).select(*cols)
 

@@ -19,12 +19,13 @@ GOLD_TABLES = [
 ]
 
 
-def gold_frames(silver: DataFrame) -> dict[str, DataFrame]:
-    """The six KPI frames. The store-day and store-month aggregates are each
-    defined once and shared by the two KPIs built on them."""
+def gold_frames(silver: DataFrame, day_totals: DataFrame | None = None,
+                month_totals: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The six KPI frames. Two are built on the store-day totals and two on the
+    store-month totals, which are computed from silver unless they are given."""
     base = kpis.prepare_gold_base(silver)
-    day_totals = kpis.store_day_anomalies(base)
-    month_totals = kpis.store_monthly_totals(base)
+    day_totals = day_totals or kpis.store_day_anomalies(base)
+    month_totals = month_totals or kpis.store_monthly_totals(base)
     return {
         "daily_sales_by_region": kpis.daily_sales_by_region(base),
         "monthly_sales_by_region": kpis.monthly_sales_by_region(base),
@@ -45,7 +46,13 @@ def write_gold_table(spark: SparkSession, frame: DataFrame, table: str, lake: La
 
 
 def build_gold_layer(spark: SparkSession, silver: DataFrame, lake: Lakehouse) -> DataFrame:
-    """Write all six gold tables from ``silver`` and return their row counts."""
-    for table, frame in gold_frames(silver).items():
+    """Write all six gold tables from ``silver`` and return their row counts.
+
+    The store totals are stored first, so silver is read once for each of them.
+    """
+    base = kpis.prepare_gold_base(silver)
+    day_totals = write_gold_table(spark, kpis.store_day_anomalies(base), "store_day_totals", lake)
+    month_totals = write_gold_table(spark, kpis.store_monthly_totals(base), "store_month_totals", lake)
+    for table, frame in gold_frames(silver, day_totals, month_totals).items():
         write_gold_table(spark, frame, table, lake)
     return table_row_counts(spark, {t: lake.name("gold", t) for t in GOLD_TABLES})

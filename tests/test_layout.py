@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from storepulse import jobs
 from storepulse.catalog import Lakehouse
-from storepulse.operators.layout import partition_pruned_read, zorder_cluster
+from storepulse.operators.layout import partition_pruned_read, zorder_cluster, zorder_key
 from storepulse.sources.tables import save_table
 from tests.conftest import data_dir
 
@@ -61,3 +61,9 @@ def test_zorder_keeps_rows_and_narrows_file_ranges(spark, scratch_dir):
     assert sorted(tuple(r) for r in spark.table(name).collect()) == content
     assert all(a <= b for a, b in zip(after, before))
     assert sum(after) < sum(before)
+
+
+def test_zorder_key_tells_texts_with_a_long_common_start_apart(spark):
+    rows = spark.range(64).select(F.format_string("a long common start %02d", "id").alias("text"))
+    keys = [r[0] for r in rows.orderBy("text").select(zorder_key(rows, ["text"])).collect()]
+    assert keys == sorted(keys) and len(set(keys)) > 32
