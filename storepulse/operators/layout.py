@@ -1,9 +1,10 @@
 """Physical layouts of silver: partitioned copies, Z-order clustering inside
 partitions, and a profile of what a write produced.
 
-Rows of one partition are brought together before a write, so it makes few,
-large files. The number of tasks follows the data, and a partition that holds
-a third of the rows is split over several tasks.
+Writes range-partition the rows on the partition columns plus a finer key
+before writing, so each task writes a contiguous slice of partitions (few,
+large files) and a partition that holds a third of the rows is split across
+tasks by the finer key instead of landing in one task.
 """
 
 from __future__ import annotations
@@ -22,17 +23,19 @@ from storepulse.sources.tables import MAX_RECORDS_PER_FILE, save_table, table_lo
 ZORDER_BITS = 8
 
 
-def write_partitioned(df: DataFrame, name: str, location: str, partition_by: list[str],
-                      sort_by: list[str], fmt: str = "parquet") -> None:
-    """Write ``df`` partitioned by ``partition_by``, sorted by ``sort_by`` within each file.
+def write_tasks(df: DataFrame) -> int:
+    """A task for each full data file, and at least as many as the session shuffles with."""
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+               math.ceil(df.count() / MAX_RECORDS_PER_FILE))
 
-    The rebalance hint lets Spark split large partitions and merge small ones
-    by their measured bytes.
-    """
-    spark = df.sparkSession
-    laid_out = (df.hint("rebalance", *[F.col(c) for c in partition_by])
-                .sortWithinPartitions(*partition_by, *sort_by))
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+def write_partitioned(df: DataFrame, name: str, location: str, partition_by: list[str],
+                      spread_by: list[str], fmt: str = "parquet") -> None:
+    """Write ``df`` partitioned by ``partition_by``; rows are range-partitioned on
+    the partition columns then ``spread_by`` and sorted within each task."""
+    order = [*partition_by, *spread_by]
+    laid_out = df.repartitionByRange(write_tasks(df), *order).sortWithinPartitions(*order)
+    df.sparkSession.sql(f"DROP TABLE IF EXISTS {name}")
     save_table(laid_out, name, location, fmt, partition_by)
 
 
@@ -116,14 +119,11 @@ def zorder_key(df: DataFrame, columns: list[str], bits: int = ZORDER_BITS):
 
 def zordered(df: DataFrame, partition_by: list[str], cluster_by: list[str]) -> DataFrame:
     """Rows range-partitioned by (partition columns, Z key of ``cluster_by``) and
-    sorted the same way; the key itself is dropped again. There is a task for
-    each full data file, and at least as many as the session shuffles with."""
+    sorted the same way; the key itself is dropped again."""
     cols = df.columns
     keyed = df.withColumn("_z", zorder_key(df, cluster_by))
-    n = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-            math.ceil(df.count() / MAX_RECORDS_PER_FILE))
     order = [*partition_by, "_z"]
-    return keyed.repartitionByRange(n, *order).sortWithinPartitions(*order).select(*cols)
+    return keyed.repartitionByRange(write_tasks(df), *order).sortWithinPartitions(*order).select(*cols)
 
 
 def write_zordered(df: DataFrame, name: str, location: str, partition_by: list[str],
