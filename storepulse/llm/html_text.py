@@ -36,19 +36,26 @@ ENCLOSING = frozenset("article body div dl main ol section table ul".split())
 AROUND = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|"
     r"footer|masthead|menu|modal|navbar|navigation|nav|newsletter|notice|popup|promo\w*|related|replies|share|sharing|"
-    r"sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
+    r"sidebar|social|sponsor\w*|subscribe|toolbar)(?:$|[\s_-])|(?:^|\s)widget(?:$|\s)",
     re.IGNORECASE,
 )
 
 
 class Element:
-    """An element with its own pieces of text and child elements in page order."""
+    """An element with its own pieces of text and child elements in page order.
 
-    __slots__ = ("tag", "parent", "parts", "around", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    `around` says that it belongs to a part around the article, and `likely` that only
+    its name or its being a form says so.
+    """
+
+    __slots__ = (
+        "tag", "parent", "parts", "around", "likely", "size", "titled", "chars", "tags", "link_chars", "link_tags", "density", "total"
+    )
 
-    def __init__(self, tag: str, parent: Element | None, around: bool):
-        self.tag, self.parent, self.around = tag, parent, around
+    def __init__(self, tag: str, parent: Element | None, around: bool, likely: bool = False):
+        self.tag, self.parent, self.around, self.likely = tag, parent, around, likely
         self.parts: list[str | Element] = []
+        self.size, self.titled = 0, tag in ("h1", "main")
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
 
@@ -82,8 +89,9 @@ class PageTree(HTMLParser):
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
         page_header = tag == "header" and not self._inside(LANDMARKS)
-        around = tag in DROPPED or hidden or page_header or tag not in LANDMARKS and bool(AROUND.search(named))
-        element = Element(tag, self.open, around)
+        around = tag in DROPPED and tag != "form" or hidden or page_header
+        likely = not around and (tag == "form" or tag not in LANDMARKS and bool(AROUND.search(named)))
+        element = Element(tag, self.open, around, likely)
         self.open.parts.append(element)
         self.elements.append(element)
         if tag not in VOID:
@@ -101,6 +109,7 @@ class PageTree(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         self.open.parts.append(data)
+        self.open.size += len(data.strip())
 
     def _inside(self, tags: frozenset[str]) -> bool:
         at = self.open
@@ -109,6 +118,25 @@ class PageTree(HTMLParser):
         return at is not None
 
 
+def exclude_surroundings(elements: list[Element]) -> None:
+    """Settle which elements lie around the article: the marked ones with all they hold.
+
+    A form or a part with a telling name that holds the page's title and most of its
+    text is the frame of the page instead. Where such parts hold all text, none is left out.
+    """
+    for element in reversed(elements[1:]):
+        if not element.around:
+            element.parent.size += element.size
+            element.parent.titled |= element.titled
+    whole, sure = elements[0].size, [e.around for e in elements]
+    for names_count in (True, False):
+        for element, excluded in zip(elements[1:], sure[1:]):
+            frame = element.titled and 2 * element.size >= whole
+            element.around = excluded or element.parent.around or names_count and element.likely and not frame
+        if any(isinstance(p, str) and p.strip() for e in elements if not e.around for p in e.parts):
+            break
+
+
 def measure(elements: list[Element]) -> None:
     """Set the density of each element and the sum of its children's densities."""
     for element in reversed(elements):
@@ -197,6 +225,7 @@ def block_text(element: Element) -> str:
 def main_text(html: str | None) -> str:
     """The article of a page; empty for a page without text."""
     elements = PageTree(html or "").elements
+    exclude_surroundings(elements)
     measure(elements)
     return block_text(find_article(elements))
 

@@ -19,6 +19,11 @@ PARAGRAPH = "A sentence of the article that is long enough to count, with a comm
          f"T {PARAGRAPH}"),
         ("<div>" * 3000 + PARAGRAPH, PARAGRAPH),
         ("<article><p>one\n \t two</p><p>x&nbsp;y", "one two x y"),
+        (f"<article><p>{PARAGRAPH}</p></article><section class=comments><div class=list>{'<p>A long comment by a reader.</p>' * 40}</div></section>",
+         PARAGRAPH),
+        (f"<p>{PARAGRAPH}</p><div hidden><div><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p></div></div>", PARAGRAPH),
+        (f"Skip<form><div class=has-sidebar><h1>T</h1><div><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p></div></div></form>", f"T {PARAGRAPH} {PARAGRAPH}"),
+        (f"<div class=related><p>{PARAGRAPH}</p></div>", PARAGRAPH),
     ],
 )
 def test_article_is_found(html, text):
