@@ -25,6 +25,9 @@ INLINE = frozenset(
     "strike strong sub sup time tt u var wbr".split()
 )
 LANDMARKS = frozenset(["article", "main"])
+#: A part belongs to the article from this share of the core's density, as a short part is
+#: less dense than a long one with the same paragraphs, and from that of a paragraph of this length.
+DENSE_SHARE, PARAGRAPH_CHARS = 0.3, 80
 #: A start tag closes an open element of these kinds, as their end tags may be left out.
 CLOSES = {
     "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "option": ("option",),
@@ -157,32 +160,29 @@ def measure(elements: list[Element]) -> None:
     for element in reversed(elements):
         if element.around or not element.chars:
             continue
-        tags, links, link_tags = max(1, element.tags), max(1, element.link_chars), max(1, element.link_tags)
-        plain = max(1, element.chars - element.link_chars)
-        base = math.log(element.chars / plain * element.link_chars + page_links * element.chars + math.e)
-        share = element.chars / links * tags / link_tags
-        element.density = element.chars / tags * math.log(max(1.0, share)) / math.log(base + 1)
+        element.density = text_density(element.chars, element.tags, element.link_chars, element.link_tags, page_links)
         if element.parent is not None:
             element.parent.total += element.density
 
 
+def text_density(chars: int, tags: int, link_chars: int, link_tags: int, page_links: float) -> float:
+    """Characters per tag, lowered by the share of links; `page_links` is their share in the whole page."""
+    tags, links, link_tags = max(1, tags), max(1, link_chars), max(1, link_tags)
+    base = math.log(chars / max(1, chars - link_chars) * link_chars + page_links * chars + math.e)
+    return chars / tags * math.log(max(1.0, chars / links * tags / link_tags)) / math.log(base + 1)
+
+
 def find_article(elements: list[Element]) -> Element:
     """The element that holds the article.
 
-    It is the one with the largest sum of densities among those at least as dense
-    as the thinnest element between the densest part and the body. Marked-up
-    articles then settle the borders: one inside it that holds most of its text,
-    or else one around it.
+    Its core is the element with the largest sum of densities. Marked-up articles
+    settle the borders: one inside the core that holds most of its text, or else one
+    around it. Without them, it is the smallest element that holds all dense parts.
     """
     inside = [e for e in elements if not e.around and e.chars]
     if not inside:
         return elements[0]
-    at = max(inside, key=lambda e: e.total)
-    threshold = at.density
-    while at.parent is not None:
-        threshold = min(threshold, at.density)
-        at = at.parent
-    best = max((e for e in inside if e.density >= threshold), key=lambda e: e.total)
+    best = max(inside, key=lambda e: e.total)
     marked = [e for e in inside if e.tag in LANDMARKS]
     within = max((e for e in marked if _holds(best, e)), key=lambda e: e.chars, default=None)
     if within is not None and 2 * within.chars >= best.chars:
@@ -190,11 +190,34 @@ def find_article(elements: list[Element]) -> Element:
     around = next((e for e in marked[::-1] if _holds(e, best)), None)
     if around is not None:
         return around
+    best = _with_dense_parts(best, inside)
     while best.parent is not None and _only_adds_headings(best):
         best = best.parent
     return best
 
 
+def _with_dense_parts(core: Element, inside: list[Element]) -> Element:
+    """The smallest element that holds the core and all other dense parts: those with a
+    good share of its density, or as dense as a plain paragraph."""
+    path = [core]
+    while path[-1].parent is not None:
+        path.append(path[-1].parent)
+    page_links = path[-1].link_chars / path[-1].chars
+    least = min(DENSE_SHARE * core.density, text_density(PARAGRAPH_CHARS, 0, 0, 0, page_links))
+    height, highest = {id(e): i for i, e in enumerate(path)}, 0
+    for element in inside:  # parents before their children
+        if id(element) not in height:
+            # A part is as high as the place where it leaves the path.
+            height[id(element)] = height[id(element.parent)]
+            if element.density >= least:
+                highest = max(highest, height[id(element)])
+    for i, element in enumerate(path):
+        own = sum(len("".join(p.split())) for p in element.parts if isinstance(p, str))
+        if own and text_density(own, 0, 0, 0, page_links) >= least:
+            highest = max(highest, i)
+    return path[highest]
+
+
 def _holds(outer: Element, inner: Element | None) -> bool:
     while inner is not None and inner is not outer:
         inner = inner.parent

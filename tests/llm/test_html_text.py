@@ -7,6 +7,17 @@ from storepulse.llm.html_text import extract_main_text, main_text
 PARAGRAPH = "A sentence of the article that is long enough to count, with a comma."
 
 
+def section(n):
+    return f"<section><h2>S</h2>{f'<p>{PARAGRAPH}</p>' * n}</section>"
+
+
+def test_all_sections_are_kept_and_lists_of_links_left():
+    text = " ".join(f"S {' '.join([PARAGRAPH] * n)}" for n in (10, 9, 1))
+    links = f"<div>{'<a href=/>Some page</a> ' * 15}</div>"
+    assert main_text(f"<body>{section(10)}{section(9)}{section(1)}</body>") == text
+    assert main_text(f"{links}<div>{section(10)}{section(9)}{section(1)}</div><div>Some Company 2020</div>") == text
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
