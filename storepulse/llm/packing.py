@@ -10,6 +10,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ CAPACITY = 4096
 #: Parts into which the pieces of one length are numbered, each by its own task.
 LANES = 64
 
-PIECE_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
+PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids array<int>"
 PLAN_SCHEMA = "length long, first long, windows long, uses long, base long, sequence long"
 
 
@@ -89,7 +90,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     written table, as they are read more than once.
     """
     names = pieces.columns
-    lane = F.pmod(F.xxhash64(*names), F.lit(LANES)).alias("lane")
+    # Counting the pieces of a lane needn't read their ids.
+    lane = F.pmod(F.xxhash64(*(n for n in names if n != "ids")), F.lit(LANES)).alias("lane")
     rest = pieces.where(F.col("length") < capacity).select("*", lane)
     counts = rest.groupBy("length", "lane").agg(F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("length").orderBy("lane").rowsBetween(Window.unboundedPreceding, -1)
@@ -122,8 +124,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 def document_pieces(documents: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> DataFrame:
     """Tokenize documents and cut them into windows of the capacity and a remainder.
 
-    Returns a row of PIECE_SCHEMA for each piece. A NULL or empty text has one
-    piece, its end id.
+    Returns a row of PIECE_SCHEMA for each piece, with its token ids. A NULL or empty
+    text has one piece, its end id.
     """
     name = ship_vocabulary(documents.sparkSession, vocabulary)
 
@@ -131,23 +133,39 @@ def document_pieces(documents: DataFrame, vocabulary: str, capacity: int = CAPAC
         encoder = worker_encoder(name)
         for batch in batches:
             for part in text_slices(batch, "text"):
+                encoded = encoder.encode(part.column("text"))
                 rows = []
-                for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(part.column("text"))):
+                for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoded):
                     tokens = len(ids) // 4
-                    for start in range(0, tokens, capacity):
-                        piece = ids[4 * start : 4 * (start + capacity)]
-                        rows.append((doc_id, start, len(piece) // 4, zlib.crc32(piece), tokens))
+                    rows += [(doc_id, start, min(capacity, tokens - start), tokens) for start in range(0, tokens, capacity)]
                 columns = [pa.array(c, type=pa.int64()) for c in zip(*rows)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+                bounds = np.concatenate([[0], np.cumsum(columns[2])]).astype(np.int32)
+                ids = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(encoded), dtype="<i4")))
+                yield pa.RecordBatch.from_arrays([*columns, ids], ["doc_id", "start", "length", "doc_tokens", "ids"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECE_SCHEMA)
 
 
 def pack_documents(documents: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> DataFrame:
-    """Each piece of each document with its sequence and its offset there."""
+    """Each piece of each document with its token ids, its sequence and its offset there."""
     return pack(stored(document_pieces(documents, vocabulary, capacity), "pieces"), capacity)
 
 
+def with_checksums(packed: DataFrame) -> DataFrame:
+    """Packed pieces with the CRC-32 of their ids, as little-endian 32-bit integers, in place of the ids."""
+    kept = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset"]
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("ids")
+            values, bounds = ids.values.to_numpy().astype("<i4", copy=False), ids.offsets.to_pylist()
+            sums = pa.array([zlib.crc32(values[i:j]) for i, j in zip(bounds, bounds[1:])], pa.int64())
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), sums], [*kept, "ids_crc32"])
+
+    digests = packed.select(*kept, "ids").mapInArrow(digest, packed.select(*kept).schema.add("ids_crc32", "long"))
+    return digests.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All documents packed into sequences of at most 4096 tokens."""
-    return pack_documents(spark.read.parquet(f"{source_dir}/documents.parquet"), default_vocabulary())
+    """All documents packed into sequences of at most 4096 tokens, with checksums of their ids."""
+    return with_checksums(pack_documents(spark.read.parquet(f"{source_dir}/documents.parquet"), default_vocabulary()))

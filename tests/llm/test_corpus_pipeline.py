@@ -36,3 +36,4 @@ def test_stages_keep_clean_documents(spark, scratch_dir):
 
     pieces = run(spark, scratch_dir).collect()
     assert {r.doc_id for r in pieces} == set(seen["near duplicates"])
+    assert all(len(r.ids) == r.length > 0 for r in pieces)

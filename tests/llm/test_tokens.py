@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from storepulse.llm.packing import CAPACITY, fill_window, pack, pack_documents
+from storepulse.llm.packing import CAPACITY, fill_window, pack, pack_documents, with_checksums
 from storepulse.llm.storage import fresh_folder, stored
 from storepulse.llm.token_files import MANIFEST_SCHEMA, SEQUENCE_LENGTH, read_documents, read_sequences, write_token_files
 from storepulse.llm.tokens import END_ID, WordEncoder, default_vocabulary
@@ -62,7 +62,8 @@ def test_files_of_no_documents(spark):
 
 def test_packed_pieces_cover_every_id_once(documents, expected):
     sequences, pieces = defaultdict(list), defaultdict(list)
-    for r in pack_documents(documents, default_vocabulary()).collect():
+    packed = stored(pack_documents(documents, default_vocabulary()), "packed")
+    for r in packed.collect():
         sequences[r.sequence_id].append((r.offset, r.length))
         pieces[r.doc_id].append(r)
     for spans in sequences.values():
@@ -75,9 +76,11 @@ def test_packed_pieces_cover_every_id_once(documents, expected):
     for doc_id, ids in expected.items():
         at = 0
         for r in sorted(pieces[doc_id], key=lambda r: r.start):
-            assert (r.start, r.doc_tokens, r.ids_crc32) == (at, len(ids), zlib.crc32(ids[at : at + r.length].tobytes()))
+            assert (r.start, r.doc_tokens, r.ids) == (at, len(ids), ids[at : at + r.length].tolist())
             at += r.length
         assert at == len(ids)
+    for r in with_checksums(packed).collect():
+        assert r.ids_crc32 == zlib.crc32(expected[r.doc_id][r.start : r.start + r.length].tobytes())
 
 
 def test_window_is_filled_as_closely_as_possible():
