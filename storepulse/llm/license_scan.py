@@ -1,88 +1,100 @@
 """Licence statements in texts, by likeness to licence templates.
 
-A line or paragraph and a template are alike by the Dice coefficient of their word
-bigrams: twice the number of bigrams in common over the number of both. It can only
-reach the threshold when neither is much longer than the other, so most templates
-are ruled out by length alone. All work is done by built-in column functions.
+Every template has a phrase that its statements contain. Where a text has the rarest
+word pair of one, as many words as the template has are taken around it, wherever
+lines or sentences end. They and the template are alike by the Dice coefficient of
+their word bigrams: twice the number of bigrams in common over the number of both.
+All work is done by built-in column functions.
 """
 
 from __future__ import annotations
 
-import re
+from collections import Counter, defaultdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-THRESHOLD = 0.8
+from storepulse.llm.license_templates import all_templates
 
-#: SPDX identifiers with common wordings of their notices, from the licences themselves.
-TEMPLATES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
-     "compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-     "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the "
-     "rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
-     "persons to whom the Software is furnished to do so, subject to the following conditions:"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+THRESHOLD = 0.8
+#: Words of a text that are searched at a time.
+CHUNK = 2_000
+#: What every licence statement has a match of; other texts aren't split into words.
+HINT = (
+    r"(?i)licen[cs]e|redistribut|hereby|waived|unencumbered|advertising|permission|furnished|terms[\W_]+of|covered[\W_]+by|"
+    r"(?:released|distributed|available|published|provided)[\W_]+under"
 )
-
-
-def template_bigrams(text: str) -> list[str]:
-    """The distinct bigrams of a template, normalised as in `words_of`."""
-    words = re.findall(r"[^\W_]+", text.lower())
-    return list(dict.fromkeys(f"{a} {b}" for a, b in zip(words, words[1:])))
+TEMPLATE_SCHEMA = "anchor string, license string, before int, length int, phrases array<string>, bigrams array<string>, longer array<string>"
+
+
+def template_rows() -> list[tuple]:
+    """Rows of TEMPLATE_SCHEMA. `longer` has the words that, right after the template,
+    make it the beginning of another licence's, as the 1 after "LGPL version 2"."""
+    templates = all_templates()
+    pairs_of = lambda words: [f"{a} {b}" for a, b in zip(words, words[1:])]
+    frequency = Counter(pair for _, words, _ in templates for pair in set(pairs_of(words)))
+    following = defaultdict(set)
+    for name, words, _ in templates:
+        for i in range(2, len(words)):
+            following[" ".join(words[:i])].add((words[i], name))
+    rows = []
+    for name, words, phrases in templates:
+        pairs = pairs_of(words)
+        size = phrases[0].count(" ") + 1
+        start = next(i for i in range(len(words)) if " ".join(words[i : i + size]) == phrases[0])
+        at = min(range(start, start + size - 1), key=lambda i: frequency[pairs[i]])
+        longer = sorted({w for w, other in following[" ".join(words)] if other != name})
+        rows.append((pairs[at], name, at, len(words), phrases, list(dict.fromkeys(pairs)), longer))
+    return rows
 
 
 def words_of(text: Column) -> Column:
-    """Lower-case runs of letters and digits."""
-    return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+    """Lower-case runs of letters and digits, as in `license_templates.words_in`."""
+    plain = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+    return F.split(F.replace(plain, F.lit("licence"), F.lit("license")), " ")
 
 
-def likeness(bigrams: Column, template: list[str]) -> Column:
-    """The Dice coefficient with a template."""
-    shared = F.size(F.array_intersect(bigrams, F.array(*map(F.lit, template))))
-    return 2.0 * shared / (F.size(bigrams) + len(template))
+def bigrams_of(words: Column) -> Column:
+    count = F.greatest(F.size(words) - 1, F.lit(0))
+    return F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.concat_ws(" ", a, b))
 
 
-def find_licenses(
-    documents: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, threshold: float = THRESHOLD
-) -> DataFrame:
+def find_licenses(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Each licence that a document states: doc_id, license and the likeness of its
     best statement.
 
-    Lines count one by one; a paragraph of several lines also counts as a whole. Each
-    goes to the template it is most like. Documents without a licence, with a NULL
-    text or of fewer than two words give no row; rows that repeat an id are one document.
+    Documents without a licence or with a NULL text give no row; rows that repeat an
+    id are one document.
     """
-    known = [(name, template_bigrams(text)) for name, text in templates]
-    sizes = [len(bigrams) for _, bigrams in known]
-    # 2 * min(a, b) / (a + b) >= threshold
-    ratio = (2 - threshold) / threshold
-    paragraphs = F.filter(F.split("text", r"\n[\x20\t\r]*\n"), lambda p: F.instr(p, "\n") > 0)
-    # What an explode gives out is computed once, where a plain column would be for each template.
-    parts = F.transform(F.concat(F.split("text", "\n"), paragraphs), words_of)
-    words = documents.select("doc_id", F.explode_outer(parts).alias("words"))
-    sized = words.where((F.size("words") - 1).between(min(sizes) / ratio, max(sizes) * ratio))
-    pairs = F.zip_with(
-        F.slice("words", 1, F.size("words") - 1), F.slice("words", 2, F.size("words") - 1), lambda a, b: F.concat_ws(" ", a, b)
-    )
-    bigrams = sized.select("doc_id", F.explode(F.array(F.array_distinct(pairs))).alias("bigrams"))
-    near = lambda size: F.size("bigrams").between(size / ratio, size * ratio)
-    scored = [
-        F.when(near(len(own)), F.struct(likeness(F.col("bigrams"), own).alias("likeness"), F.lit(name).alias("license")))
-        for name, own in known
-    ]
-    best = bigrams.select("doc_id", F.array_max(F.array(*scored)).alias("best")).where(F.col("best.likeness") >= threshold)
-    return best.groupBy("doc_id", F.col("best.license").alias("license")).agg(F.max("best.likeness").alias("likeness"))
+    rows = template_rows()
+    templates = documents.sparkSession.createDataFrame(rows, TEMPLATE_SCHEMA)
+    anchors = sorted({r[0] for r in rows})
+    before, after = max(r[2] for r in rows), max(r[3] - r[2] for r in rows) + 1
+    # What an explode gives out is computed once, where a plain column would be at each use.
+    words = documents.where(F.col("text").rlike(HINT)).select("doc_id", F.explode(F.array(words_of(F.col("text")))).alias("words"))
+    # Chunks overlap, so that each statement lies whole in one of them.
+    starts = F.sequence(F.lit(1), F.size("words"), F.lit(CHUNK))
+    chunks = words.select("doc_id", F.explode(F.transform(starts, lambda s: F.slice("words", s, CHUNK + before + after))).alias("words"))
+    pairs = chunks.select("doc_id", "words", F.explode(F.array(bigrams_of(F.col("words")))).alias("pairs"))
+
+    def around(pair: Column, i: Column) -> Column:
+        """An anchor with the words around it, and how many of these precede it."""
+        left = F.least(i, F.lit(before))
+        near = F.struct(pair.alias("anchor"), left.alias("left"), F.slice("words", i - left + 1, left + after).alias("near"))
+        return F.when(pair.isin(anchors), near)
+
+    found = pairs.select("doc_id", F.explode(F.filter(F.transform("pairs", around), lambda x: x.isNotNull())).alias("at"))
+    met = found.select("doc_id", "at.*").join(F.broadcast(templates), "anchor")
+    skipped = F.col("left") - F.col("before")
+    own = F.slice("near", F.greatest(skipped, F.lit(0)) + 1, F.col("length") + F.least(skipped, F.lit(0)))
+    text = F.concat(F.lit(" "), F.concat_ws(" ", own), F.lit(" "))
+    named = F.forall("phrases", lambda p: F.contains(text, F.concat(F.lit(" "), p, F.lit(" "))))
+    next_word = F.coalesce(F.get("near", skipped + F.col("length")), F.lit(""))
+    stated = met.where(named & ~F.array_contains("longer", next_word))
+    compared = stated.select("doc_id", "license", "bigrams", F.explode(F.array(F.array_distinct(bigrams_of(own)))).alias("own"))
+    likeness = 2.0 * F.size(F.array_intersect("own", "bigrams")) / (F.size("own") + F.size("bigrams"))
+    best = compared.groupBy("doc_id", "license").agg(F.max(likeness).alias("likeness"))
+    return best.where(F.col("likeness") >= threshold)
 
 
 def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
