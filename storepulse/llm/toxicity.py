@@ -81,7 +81,9 @@ def scored(model: ToxicityModel, texts: pa.Array) -> list[np.ndarray]:
     words, bounds = split(texts)
     codes = words.indices.to_numpy()
     scores = model.word_scores(words.dictionary.to_numpy(zero_copy_only=False).tolist())[codes]
-    scores[1:][codes[1:] == codes[:-1]] = -DRIFT
+    repeated = np.concatenate([[False], codes[1:] == codes[:-1]])[: len(codes)]
+    repeated[bounds[:-1][bounds[:-1] < len(codes)]] = False  # a text's first word follows none
+    scores[repeated] = -DRIFT
     return [scores[i:j] for i, j in zip(bounds, bounds[1:])]
 
 

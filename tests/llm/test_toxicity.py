@@ -1,10 +1,11 @@
 """Toxic passages and documents; the texts are made up for the tests."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from storepulse.llm.toxicity import THRESHOLD, score_documents, toxic_segments, train
+from storepulse.llm.toxicity import DRIFT, THRESHOLD, ToxicityModel, score_documents, scored, toxic_segments, train
 
 SCHEMA = "doc_id long, text string, toxicity string, words int"
 
@@ -62,3 +63,11 @@ def test_segments_match_their_definition():
     for _ in range(100):
         scores = rng.normal(size=rng.integers(0, 18))
         assert toxic_segments(scores) == [(i, j, pytest.approx(s)) for i, j, s in best(scores)]
+
+
+def test_scores_do_not_depend_on_the_text_before():
+    texts = pa.array(["nitwit", "nitwit", None, "nitwit nitwit"])
+    found = [own.tolist() for own in scored(ToxicityModel(words={"nitwit": 3.0}), texts)]
+    assert found[0] == found[1] == [3.0 - DRIFT]
+    assert found[3] == [3.0 - DRIFT, -DRIFT]
+    assert [own.tolist() for own in scored(ToxicityModel(), pa.array([None], pa.string()))] in ([[]], [[-DRIFT]])
