@@ -13,13 +13,15 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer, RegexTokenizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storepulse.llm.storage import stored
 
-#: Labelled rows that the classifier is fitted on, at most.
+#: Labelled rows that the classifier is fitted on, at most, besides those of rare domains.
 TRAINING_ROWS = 5_000
+#: Rows of each domain that it is fitted on at least, where there are as many.
+LEAST_OF_DOMAIN = 20
 #: Hashed words that the classifier knows.
 FEATURES = 1 << 13
 #: A domain's weight is its share of the tokens to this power; below 1, small domains gain.
@@ -31,9 +33,15 @@ TOLERANCE = 1e-4
 
 def train_domains(labelled: DataFrame, limit: int = TRAINING_ROWS) -> PipelineModel:
     """Learn domains from rows of (text, domain); of more than `limit` rows, those with
-    the smallest hash are used. Rows without a text or domain are left out."""
+    the smallest hash are used, and of domains that are rare among these, more rows or
+    all. So every domain is known. Rows without a text or domain are left out."""
     rows = labelled.where(F.col("text").isNotNull() & F.col("domain").isNotNull()).select("text", "domain")
-    chosen = stored(rows.orderBy(F.xxhash64("text"), "domain").limit(limit), "domain-sample")
+    drawn = stored(rows.orderBy(F.xxhash64("text"), "domain").limit(limit), "domain-draw")
+    common = drawn.groupBy("domain").count().where(F.col("count") >= LEAST_OF_DOMAIN)
+    is_common = F.col("domain").isin([r["domain"] for r in common.collect()])
+    in_domain = F.row_number().over(Window.partitionBy("domain").orderBy(F.xxhash64("text")))
+    rare = rows.where(~is_common).withColumn("place", in_domain).where(F.col("place") <= LEAST_OF_DOMAIN).drop("place")
+    chosen = stored(drawn.where(is_common).union(rare), "domain-sample")
     return Pipeline(
         stages=[
             StringIndexer(inputCol="domain", outputCol="label", stringOrderType="alphabetAsc"),

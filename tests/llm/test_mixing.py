@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from storepulse.llm.mixing import fit_rates, mix
+from storepulse.llm.mixing import fit_rates, mix, train_domains
 
 SCHEMA = "doc_id long, text string, lang string, rate int"
 
@@ -39,3 +39,9 @@ def test_too_few_domains_or_documents(spark):
     assert [r.rate for r in mix(documents, labelled).collect()] == [1.0, 1.0]
     both = spark.createDataFrame([("a b", "x"), ("c d", "y")], "text string, domain string")
     assert mix(documents.limit(0), both).count() == 0
+
+
+def test_rare_domains_are_known(spark):
+    rows = [(f"common words {i}", "common") for i in range(300)] + [(f"rare words {i}", f"rare{i}") for i in range(10)]
+    model = train_domains(spark.createDataFrame(rows, "text string, domain string"), limit=50)
+    assert sorted(model.stages[0].labels) == sorted({domain for _, domain in rows})
