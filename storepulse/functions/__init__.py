@@ -11,6 +11,8 @@ from storepulse.functions.parsing import (
     month_index,
     parse_order_time,
     parse_sale_body,
+    typed_sale,
+    untyped_sale,
 )
 from storepulse.functions.normalize import (
     PRODUCT_CATEGORIES,
@@ -25,5 +27,5 @@ __all__ = [
     "PRODUCT_CATEGORIES", "anomaly_flag", "blank_to_null", "body_defect",
     "day_grain", "decode_body", "hour_grain", "is_json_object", "month_grain",
     "month_index", "normalize_store_id", "numeric_temperature", "parse_order_time",
-    "parse_sale_body", "product_category",
+    "parse_sale_body", "product_category", "typed_sale", "untyped_sale",
 ]

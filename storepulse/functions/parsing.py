@@ -39,14 +39,30 @@ def decode_body(body: Column | str) -> Column:
     return _col(body).cast("string")
 
 
+def _in_array(text: Column) -> Column:
+    """The text as the only element of a JSON array, as a variant; NULL if that is no JSON.
+
+    Spark's JSON functions ignore what follows the first value of a text. Inside an
+    array that is an error, unless the text closes the array itself.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+
+
+def _is_one_value(text: Column) -> Column:
+    """False if more follows the first value of a text that ``_in_array`` accepts:
+    a comma or a closing bracket, which are errors after the value of an object's field."""
+    return F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+
+
 def is_json_object(text: Column | str) -> Column:
-    """True when the text is one JSON object (not empty, truncated, a bare value or an array).
+    """True when the text is one JSON object: not empty, truncated, a bare value, an
+    array, or an object with anything but white space after it.
 
     The strict JSON parser behind ``try_parse_json`` decides validity, so
     single-quoted names or NaN literals do not pass.
     """
     t = strip_space(text)
-    return (t.startswith("{") & t.endswith("}") & F.try_parse_json(t).isNotNull())
+    return t.startswith("{") & t.endswith("}") & _is_one_value(t) & _in_array(t).isNotNull()
 
 
 def body_defect(text: Column | str) -> Column:
@@ -60,24 +76,39 @@ def body_defect(text: Column | str) -> Column:
 JSON_TYPES = {"string": ("STRING",), "int": ("BIGINT",), "double": ("DECIMAL", "BIGINT", "DOUBLE")}
 
 
-def parse_sale_body(text: Column | str) -> Column:
-    """Parse a body into the 14-field sale struct.
+def untyped_sale(text: Column | str) -> Column:
+    """The 14 sale fields of a body as a struct of JSON values of any type.
 
-    Names match case-sensitively and unknown fields are ignored. A missing
-    field, JSON null or a value of another JSON type (a number for a text, a
-    quoted number) makes that field alone NULL; a body that is not a JSON
-    object gives a struct of NULLs.
+    NULL if the body is not a single JSON object. Names match case-sensitively and
+    unknown fields are ignored.
     """
-    body = F.try_parse_json(strip_space(text))  # other values than objects have no fields
+    t = strip_space(text)
+    values = "struct<" + ", ".join(f"{f.name}: variant" for f in SALE_SCHEMA.fields) + ">"
+    # Other values than objects can't become a struct.
+    return F.when(_is_one_value(t), F.try_variant_get(_in_array(t), "$[0]", values))
+
 
+def typed_sale(sale: Column | str) -> Column:
+    """The fields of an ``untyped_sale`` with the types of the sale schema.
+
+    A missing field, JSON null or a value of another JSON type (a number for a text, a
+    quoted number) makes that field alone NULL; without a sale all fields are.
+    """
     def field(name: str, kind: str) -> Column:
-        found = F.schema_of_variant(F.try_variant_get(body, f"$.{name}", "variant"))
+        value = _col(sale)[name]
+        found = F.schema_of_variant(value)
         fits = reduce(Column.__or__, (found.startswith(t) for t in JSON_TYPES[kind]))
-        return F.when(fits, F.try_variant_get(body, f"$.{name}", kind))
+        return F.when(fits, F.try_variant_get(value, "$", kind))
 
     return F.struct(*(field(f.name, f.dataType.simpleString()).alias(f.name) for f in SALE_SCHEMA.fields))
 
 
+def parse_sale_body(text: Column | str) -> Column:
+    """A body's sale, typed. Spark computes the untyped sale for each field anew here;
+    for many rows compute it in a step of its own, as ``parse_sale_messages`` does."""
+    return typed_sale(untyped_sale(text))
+
+
 def parse_order_time(text: Column | str) -> Column:
     """Parse raw order-time text into a timestamp; NULL when it is not ISO-8601.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.functions import decode_body, parse_sale_body
+from storepulse.functions import decode_body, typed_sale, untyped_sale
 from storepulse.schemas import SALE_COLUMNS
 
 
@@ -33,7 +33,8 @@ def parse_sale_messages(messages: DataFrame, keep: list[str] | None = None) -> D
     is dropped. The body is parsed once; the struct is then flattened.
     """
     keep = keep or []
-    parsed = messages.select(*keep, parse_sale_body(decode_body("body")).alias("_sale"))
+    parsed = messages.select(*keep, untyped_sale(decode_body("body")).alias("_sale"))
+    parsed = parsed.select(*keep, typed_sale("_sale").alias("_sale"))
     return parsed.select(*keep, *[F.col(f"_sale.{c}").alias(c) for c in SALE_COLUMNS])
 
 

@@ -16,3 +16,11 @@ def test_only_the_wrongly_typed_field_is_null(spark):
     rows = frame.select("i", parse_sale_body("t").alias("s"), body_defect("t").alias("d")).orderBy("i").collect()
     assert [(r.s.OrderID, r.s.StoreID, r.s.Quantity, r.s.SalesAmount) for r in rows] == list(cases.values())
     assert [r.d for r in rows] == [None] * 5 + ["invalid_json", "empty", "invalid_json"]
+
+
+def test_more_than_one_object_is_no_sale(spark):
+    sale = '{"OrderID":"a"}'
+    bad = [f"{sale} x", f"{sale}{sale}", f"{sale}}}", f"{sale} x}}", f"{sale},{sale}", f"{sale}],[{{}}", f'{sale},"w":{{}}', f"{sale}}}{{}}"]
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate([sale, f"\t{sale}\n", *bad])], "i int, t string")
+    rows = frame.select("i", parse_sale_body("t").alias("s"), body_defect("t").alias("d")).orderBy("i").collect()
+    assert [(r.s.OrderID, r.d) for r in rows] == [("a", None)] * 2 + [(None, "invalid_json")] * len(bad)
