@@ -2,15 +2,17 @@
 
 Two sets can only be alike if their rarest members overlap, so an index from these
 members to the sets finds all candidates. Two relations between sets save most of
-the work: equal sets are compared once, and a set that is linked to the head of its
-index lists takes over the head's links, so that the sets around one head aren't
-compared with each other.
+the work: equal sets are compared once, and each set is compared with the head of its
+index lists first. From what two sets share with the same head follows what they can
+share with each other, so the sets around one head are compared only where they also
+share a member that the head lacks.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -29,7 +31,8 @@ FREQUENT = 200_000
 LOCAL_COUNT = 3
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
-SET_SCHEMA = "doc_id long, n_shingles long, n_rare long, set_key binary, prefix array<long>"
+HEAD_SCHEMA = "a long, b long, inside long, linked boolean, outside array<long>"
+SET_SCHEMA = "doc_id long, n_shingles long, set_key binary, prefix array<long>"
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -92,15 +95,14 @@ def least_shared(n: Column, m: Column, threshold: int) -> Column:
 
 
 def indexed_sets(documents: DataFrame, width: int, threshold: int) -> DataFrame:
-    """Each document's set: its size, how many members aren't known as frequent, a 128-bit
-    key and the rarest members, of which two sets that reach the threshold share at least one."""
+    """Each document's set: its size, a 128-bit key and the rarest members, of which two sets that reach the threshold share at least one."""
     frequent = documents.sparkSession.sparkContext.broadcast(frequent_shingles(documents, width))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counts = frequent.value
         for batch in batches:
             for part in text_slices(batch, "text"):
-                sets, keys, rare, prefixes = shingle_sets(part.column("text"), width), [], [], []
+                sets, keys, prefixes = shingle_sets(part.column("text"), width), [], []
                 for own in sets:
                     keys.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest())
                     at = np.searchsorted(known, own)
@@ -108,20 +110,19 @@ def indexed_sets(documents: DataFrame, width: int, threshold: int) -> DataFrame:
                     if len(known):
                         at[at == len(known)] = 0
                         count = np.where(known[at] == own, counts[at], 0)
-                    rare.append(int((count == 0).sum()))
                     rarest = np.argsort(count, kind="stable")[: len(own) - least_size(len(own), threshold) + 1]
                     prefixes.append(own[rarest].view(np.int64))
                 arrays = [
-                    part.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(rare, pa.int64()),
+                    part.column("doc_id"), pa.array(map(len, sets), pa.int64()),
                     pa.array(keys, pa.binary()), pa.array(prefixes, pa.list_(pa.int64())),
                 ]
-                yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "n_shingles", "n_rare", "set_key", "prefix"])
+                yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "n_shingles", "set_key", "prefix"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(index, SET_SCHEMA)
 
 
-def verified(pairs: DataFrame, documents: DataFrame, width: int, threshold: int) -> DataFrame:
-    """The pairs (a, b) of documents whose sets reach the threshold."""
+def with_members(pairs: DataFrame, documents: DataFrame, width: int) -> DataFrame:
+    """Pairs (a, b) of documents with the members of both sets, `left` and `right`."""
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,68 +131,149 @@ def verified(pairs: DataFrame, documents: DataFrame, width: int, threshold: int)
                 sets = [own.tobytes() for own in shingle_sets(part.column("text"), width)]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "members"])
 
+    texts = documents.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
+    sets = stored(texts.mapInArrow(shingles, "doc_id long, members binary"), "shingle-sets")
+    left = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("members").alias("left")), "a")
+    return left.join(sets.select(F.col("doc_id").alias("b"), F.col("members").alias("right")), "b").select("a", "b", "left", "right")
+
+
+def member_arrays(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for left, right in zip(batch.column("left"), batch.column("right")):
+        yield tuple(np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in (left, right))
+
+
+def verified(pairs: DataFrame, documents: DataFrame, width: int, threshold: int) -> DataFrame:
+    """The pairs (a, b) of documents whose sets reach the threshold."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             alike = []
-            for left, right in zip(batch.column("left"), batch.column("right")):
-                x, y = (np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in (left, right))
+            for x, y in member_arrays(batch):
                 common = len(x) + len(y) - len(np.union1d(x, y))
                 alike.append(100 * common >= threshold * (len(x) + len(y) - common))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-    texts = documents.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
-    sets = stored(texts.mapInArrow(shingles, "doc_id long, members binary"), "shingle-sets")
-    left = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("members").alias("left")), "a")
-    both = left.join(sets.select(F.col("doc_id").alias("b"), F.col("members").alias("right")), "b")
-    return both.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
+    return with_members(pairs, documents, width).mapInArrow(compare, "a long, b long")
+
+
+def compared_with_heads(pairs: DataFrame, documents: DataFrame, width: int, threshold: int) -> DataFrame:
+    """A row of HEAD_SCHEMA for each set a and the head b of its index lists.
+
+    `inside` is the number of members that a shares with the head and `linked` says
+    whether they reach the threshold. `outside` has members of a that the head lacks,
+    in hash order: any set that reaches the threshold with a, and has the same head,
+    shares one of these or has at least `least_size` members in the head, as has a.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for x, y in member_arrays(batch):
+                outside = np.setdiff1d(x, y, assume_unique=True)
+                inside = len(x) - len(outside)
+                linked = 100 * inside >= threshold * (len(y) + len(outside))
+                # As many members outside must be shared as the head can't supply.
+                missing = max(1, least_size(len(x), threshold) - inside)
+                rows.append((inside, linked, outside[: len(outside) - missing + 1].view(np.int64)))
+            columns = zip(*rows) if rows else [[]] * 3
+            types = [pa.int64(), pa.bool_(), pa.list_(pa.int64())]
+            arrays = [batch.column("a"), batch.column("b"), *(pa.array(c, t) for c, t in zip(columns, types))]
+            yield pa.RecordBatch.from_arrays(arrays, ["a", "b", "inside", "linked", "outside"])
+
+    return with_members(pairs, documents, width).mapInArrow(compare, HEAD_SCHEMA)
 
 
 def similarity_links(sets: DataFrame, documents: DataFrame, width: int, threshold: int) -> DataFrame:
     """Links (a, b) that connect all documents of the given sets which reach the
     threshold, directly or through others. Each set has one document here."""
-    entries = sets.select("doc_id", "n_shingles", "n_rare", F.posexplode("prefix").alias("position", "shingle"))
-    # Sets of similar size meet at the head of their list: the one with the fewest members
-    # of its own, which is the closest to what a group of edited copies has in common.
-    band = F.floor(F.log("n_shingles") / F.log(F.lit(100.0 / threshold)))
-    lists = entries.withColumn("band", band)
-    sizes = lists.groupBy("shingle").agg(F.count(F.lit(1)).alias("listed"))
-    lists = stored(lists.join(sizes.where("listed > 1").select("shingle"), "shingle", "left_semi"), "shingle-index")
+    entries = sets.select("doc_id", "n_shingles", F.size("prefix").alias("indexed"), F.posexplode("prefix").alias("position", "shingle"))
+    sizes = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("listed"))
+    lists = stored(entries.join(sizes.where("listed > 1").select("shingle"), "shingle", "left_semi"), "shingle-index")
 
-    heads = lists.groupBy("shingle", "band").agg(F.min(F.struct("n_rare", "doc_id")).alias("head"))
+    # Sets of similar size meet at the head of their list: the one with the fewest indexed
+    # members of its own, which is the closest to what a group of edited copies has in common.
+    own = lists.groupBy("doc_id").agg((F.first("indexed") - F.count(F.lit(1))).alias("own"))
+    band = F.floor(F.log("n_shingles") / F.log(F.lit(100.0 / threshold)))
+    banded = lists.join(own, "doc_id").select("shingle", "doc_id", "own", band.alias("band"))
+    heads = banded.groupBy("shingle", "band").agg(F.min(F.struct("own", "doc_id")).alias("head"))
     heads = heads.select("shingle", "band", F.col("head.doc_id").alias("head"))
-    met = lists.join(heads, ["shingle", "band"]).where("head <> doc_id").groupBy("doc_id", "head").agg(F.count(F.lit(1)).alias("n"))
+    met = banded.join(heads, ["shingle", "band"]).where("head <> doc_id").groupBy("doc_id", "head").agg(F.count(F.lit(1)).alias("n"))
     first = met.groupBy("doc_id").agg(F.max(F.struct("n", -F.col("head"))).alias("best"))
     pairs = first.where("best.n > 1").select(F.col("doc_id").alias("a"), (-F.col("best.col2")).alias("b"))
-    around = stored(verified(pairs, documents, width, threshold), "near-heads")
+    around = stored(compared_with_heads(pairs, documents, width, threshold), "near-heads")
 
     # Documents that are connected through heads already need no further comparison.
-    groups = connected_components(around)
-    placed = lists.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    placed = placed.withColumn("component", F.coalesce("component", "doc_id")).select("shingle", "doc_id", "n_shingles", "position", "component")
+    linked = around.where("linked").select("a", "b")
+    groups = connected_components(linked).withColumnRenamed("node", "doc_id")
+    relation = around.join(sets.select(F.col("doc_id").alias("a"), "n_shingles"), "a").where(F.col("inside") * 2 >= F.col("n_shingles"))
+    relation = relation.select(F.col("a").alias("doc_id"), "n_shingles", F.col("b").alias("head"), "inside", "linked", "outside")
+    relation = stored(relation.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")), "head-relations")
+
+    placed = lists.select("shingle", "doc_id", "n_shingles", "position").join(groups, "doc_id", "left")
+    placed = placed.join(relation.select("doc_id", "head", "inside", "linked"), "doc_id", "left").withColumns({
+        "component": F.coalesce("component", "doc_id"), "head": F.coalesce("head", "doc_id"),
+        "inside": F.coalesce("inside", "n_shingles"), "linked": F.coalesce("linked", F.lit(True)),
+    })
     placed = stored(placed, "placed-index")
-    pairs = stored(possible_pairs(placed, sets, threshold), "similar-pairs")
-    return around.union(verified(pairs, documents, width, threshold))
-
-
-def possible_pairs(placed: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
-    """The pairs (a, b) of sets in different components that may reach the threshold,
-    from index lists of (shingle, doc_id, n_shingles, position, component)."""
-    # The largest component of a list is compared with the others only, never with itself.
-    shares = placed.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
-    lists = shares.groupBy("shingle").agg(F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("listed"))
-    mixed = lists.where("listed > largest.n").select("shingle", F.col("largest.component").alias("largest"))
-    placed = placed.join(mixed, "shingle").withColumn("in_largest", F.col("component") == F.col("largest")).drop("largest")
-    x, y = placed.where(~F.col("in_largest")).alias("x"), placed.alias("y")
+    outside = relation.select("doc_id", "n_shingles", "component", "head", F.explode("outside").alias("shingle"))
+    found = [pairs_across_heads(placed, threshold), pairs_inside_head(placed, threshold), pairs_outside_head(outside, threshold)]
+    pairs = stored(possible_pairs(reduce(DataFrame.union, found).distinct(), sets, threshold), "similar-pairs")
+    return linked.union(verified(pairs, documents, width, threshold))
+
+
+def unconnected(threshold: int) -> Column:
+    """Rows x and y are of different components, and of sizes that can reach the threshold."""
     n, m = F.col("x.n_shingles"), F.col("y.n_shingles")
-    close = (F.col("x.component") != F.col("y.component")) & (F.col("y.in_largest") | (F.col("x.doc_id") < F.col("y.doc_id")))
-    close &= F.least(n, m) >= least_size(F.greatest(n, m), threshold)
-    # All that two sets share comes at or after their first shared member, so that one has
-    # enough members behind it in both sets. Lists are skipped beyond these positions.
-    close &= F.least(n - F.col("x.position"), m - F.col("y.position")) >= least_shared(n, m, threshold)
-    met = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & close)
-    pairs = met.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
-
-    # What isn't indexed of a set adds at most `rest` - 1 to the indexed members they share.
+    return (F.col("x.component") != F.col("y.component")) & (F.least(n, m) >= least_size(F.greatest(n, m), threshold))
+
+
+def enough_behind(threshold: int) -> Column:
+    """All that two sets share comes at or after their first shared member, so that one has
+    enough members behind it in both sets. Lists are skipped beyond these positions."""
+    n, m = F.col("x.n_shingles"), F.col("y.n_shingles")
+    return F.least(n - F.col("x.position"), m - F.col("y.position")) >= least_shared(n, m, threshold)
+
+
+def met_pairs(x: DataFrame, y: DataFrame, keys: list[str], close: Column) -> DataFrame:
+    same = reduce(Column.__and__, (F.col(f"x.{k}") == F.col(f"y.{k}") for k in keys))
+    return x.alias("x").join(y.alias("y"), same & close).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
+
+
+def pairs_across_heads(placed: DataFrame, threshold: int) -> DataFrame:
+    """Pairs that meet in an index list and have different heads.
+
+    A group of edited copies shares its head. The largest such group of each list is
+    compared with the others only, never with itself.
+    """
+    shares = placed.groupBy("shingle", "head").agg(F.count(F.lit(1)).alias("n"))
+    lists = shares.groupBy("shingle").agg(F.max(F.struct("n", "head")).alias("largest"), F.sum("n").alias("listed"))
+    mixed = lists.where("listed > largest.n").select("shingle", F.col("largest.head").alias("largest"))
+    placed = placed.join(mixed, "shingle").withColumn("in_largest", F.col("head") == F.col("largest")).drop("largest")
+    once = F.col("y.in_largest") | (F.col("x.doc_id") < F.col("y.doc_id"))
+    close = (F.col("x.head") != F.col("y.head")) & once & unconnected(threshold) & enough_behind(threshold)
+    return met_pairs(placed.where("not in_largest"), placed, ["shingle"], close)
+
+
+def pairs_inside_head(placed: DataFrame, threshold: int) -> DataFrame:
+    """Pairs of one head that may share enough in it, where one isn't linked to the head:
+    it lies inside, but the head is too large."""
+    within = placed.where(F.col("inside") >= least_size(F.col("n_shingles"), threshold))
+    shared = least_shared(F.col("x.n_shingles"), F.col("y.n_shingles"), threshold)
+    close = (F.col("x.doc_id") != F.col("y.doc_id")) & (F.least("x.inside", "y.inside") >= shared)
+    return met_pairs(within.where("not linked"), within, ["shingle", "head"], close & unconnected(threshold) & enough_behind(threshold))
+
+
+def pairs_outside_head(outside: DataFrame, threshold: int) -> DataFrame:
+    """Pairs of one head that share a member which the head lacks. Most of these members
+    are a set's own, so the lists are short however large the group is."""
+    listed = outside.groupBy("head", "shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    outside = outside.join(listed, ["head", "shingle"], "left_semi")
+    return met_pairs(outside, outside, ["head", "shingle"], (F.col("x.doc_id") < F.col("y.doc_id")) & unconnected(threshold))
+
+
+def possible_pairs(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
+    """The pairs (a, b) whose indexed members leave it possible that they reach the threshold:
+    what isn't indexed of a set adds at most `rest` - 1 to the indexed members they share."""
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("prefix").alias(f"prefix_{name}"))
     n, m = F.col("n_a"), F.col("n_b")
     rest = F.greatest(least_size(n, threshold), least_size(m, threshold))
@@ -210,7 +292,7 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, threshold: int =
     sets = stored(indexed_sets(documents, width, threshold), "shingle-prefixes")
     named = sets.where("doc_id is not null and n_shingles > 0")
     distinct = stored(
-        named.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("n_rare").alias("n_rare"), F.first("prefix").alias("prefix")),
+        named.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("prefix").alias("prefix")),
         "distinct-sets",
     )
     components = connected_components(similarity_links(distinct, documents, width, threshold))
