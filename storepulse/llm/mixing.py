@@ -31,17 +31,22 @@ STEPS = 30
 TOLERANCE = 1e-4
 
 
-def train_domains(labelled: DataFrame, limit: int = TRAINING_ROWS) -> PipelineModel:
-    """Learn domains from rows of (text, domain); of more than `limit` rows, those with
-    the smallest hash are used, and of domains that are rare among these, more rows or
-    all. So every domain is known. Rows without a text or domain are left out."""
-    rows = labelled.where(F.col("text").isNotNull() & F.col("domain").isNotNull()).select("text", "domain")
-    drawn = stored(rows.orderBy(F.xxhash64("text"), "domain").limit(limit), "domain-draw")
+def draw(rows: DataFrame, key: str, limit: int = TRAINING_ROWS) -> DataFrame:
+    """Rows of (key, domain) to learn from: of more than `limit` rows those whose keys have
+    the smallest hash, and of domains that are rare among these more rows or all."""
+    drawn = stored(rows.orderBy(F.xxhash64(key), "domain").limit(limit), "domain-draw")
     common = drawn.groupBy("domain").count().where(F.col("count") >= LEAST_OF_DOMAIN)
     is_common = F.col("domain").isin([r["domain"] for r in common.collect()])
-    in_domain = F.row_number().over(Window.partitionBy("domain").orderBy(F.xxhash64("text")))
+    in_domain = F.row_number().over(Window.partitionBy("domain").orderBy(F.xxhash64(key)))
     rare = rows.where(~is_common).withColumn("place", in_domain).where(F.col("place") <= LEAST_OF_DOMAIN).drop("place")
-    chosen = stored(drawn.where(is_common).union(rare), "domain-sample")
+    return stored(drawn.where(is_common).union(rare), "domain-sample")
+
+
+def train_domains(labelled: DataFrame, limit: int = TRAINING_ROWS) -> PipelineModel:
+    """Learn domains from some rows of (text, domain), as `draw` picks them; every domain is
+    known. Rows without a text or domain are left out."""
+    rows = labelled.where(F.col("text").isNotNull() & F.col("domain").isNotNull()).select("text", "domain")
+    chosen = draw(rows, "text", limit)
     return Pipeline(
         stages=[
             StringIndexer(inputCol="domain", outputCol="label", stringOrderType="alphabetAsc"),
@@ -120,9 +125,15 @@ def mix(documents: DataFrame, labelled: DataFrame, targets: list[float] | None =
     return rows.withColumn("rate", fit_rates(rows, targets))
 
 
-def labelled_languages(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts of the labelled documents with their language as domain."""
-    return documents.join(labels.select("doc_id").distinct(), "doc_id", "left_semi").select("text", F.col("lang").alias("domain"))
+def labelled_languages(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS) -> DataFrame:
+    """Texts of some labelled documents with their language as domain, enough to learn from.
+
+    The documents are drawn by their ids, so that only the texts of those drawn are moved.
+    Rows that repeat an id are drawn each.
+    """
+    named = documents.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("doc_id", F.col("lang").alias("domain"))
+    drawn = draw(named.join(labels.select("doc_id").distinct(), "doc_id", "left_semi"), "doc_id", limit)
+    return documents.join(drawn.select("doc_id").distinct(), "doc_id", "left_semi").select("text", F.col("lang").alias("domain"))
 
 
 def document_mixing_rates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -133,15 +133,17 @@ def document_pieces(documents: DataFrame, vocabulary: str, capacity: int = CAPAC
         encoder = worker_encoder(name)
         for batch in batches:
             for part in text_slices(batch, "text"):
-                encoded = encoder.encode(part.column("text"))
-                rows = []
-                for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoded):
-                    tokens = len(ids) // 4
-                    rows += [(doc_id, start, min(capacity, tokens - start), tokens) for start in range(0, tokens, capacity)]
-                columns = [pa.array(c, type=pa.int64()) for c in zip(*rows)]
-                bounds = np.concatenate([[0], np.cumsum(columns[2])]).astype(np.int32)
-                ids = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(encoded), dtype="<i4")))
-                yield pa.RecordBatch.from_arrays([*columns, ids], ["doc_id", "start", "length", "doc_tokens", "ids"])
+                ids, bounds = encoder.encode(part.column("text"))
+                tokens = np.diff(bounds)
+                pieces = -(-tokens // capacity)
+                row = np.repeat(np.arange(len(tokens)), pieces)
+                start = (np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * capacity
+                cuts = np.append(bounds[:-1][row] + start, bounds[-1]).astype(np.int32)
+                columns = [
+                    part.column("doc_id").take(pa.array(row)), *(pa.array(c) for c in (start, np.diff(cuts).astype(np.int64), tokens[row])),
+                    pa.ListArray.from_arrays(pa.array(cuts), pa.array(ids.view("<i4"))),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECE_SCHEMA)
 

@@ -54,8 +54,8 @@ class SequenceWriter:
         self.ends: list[tuple[int | None, int]] = []
         self.held = self.documents = self.tokens = 0
 
-    def add(self, doc_id: int | None, ids: bytes) -> None:
-        self.waiting.append(np.frombuffer(ids, dtype="<u4").astype(self.dtype))
+    def add(self, doc_id: int | None, ids: np.ndarray) -> None:
+        self.waiting.append(ids.astype(self.dtype))
         self.held += len(self.waiting[-1])
         self.tokens += len(self.waiting[-1])
         self.documents += 1
@@ -116,8 +116,9 @@ def write_token_files(documents: DataFrame, vocabulary: str, folder: str) -> Dat
                     file = f"{root}/tokens-{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex}.arrow"
                     first, sink = doc_ids[0], system.open_output_stream(file)
                     writer = SequenceWriter(sink, width)
-                for doc_id, ids in zip(doc_ids, encoder.encode(part.column("text"))):
-                    writer.add(doc_id, ids)
+                ids, bounds = encoder.encode(part.column("text"))
+                for doc_id, start, end in zip(doc_ids, bounds, bounds[1:]):
+                    writer.add(doc_id, ids[start:end])
         if writer is not None:
             writer.close()
             sink.close()
@@ -140,7 +141,8 @@ def read_sequences(path: str) -> pa.Table:
 def read_documents(manifest: DataFrame) -> DataFrame:
     """Read token files back: a row of DOCUMENT_SCHEMA for each document, with the
     number of ids of all documents before it and the checksum of its own."""
-    # One row per file, so a single task can number them.
+    # One row per file, so a single task can number them. Then each file has its own task:
+    # without a number of them, Spark would merge the few rows into one.
     earlier = Window.orderBy(F.col("first_id").asc_nulls_first(), "path").rowsBetween(Window.unboundedPreceding, -1)
     files = manifest.select("path", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("before"))
 
@@ -163,7 +165,7 @@ def read_documents(manifest: DataFrame) -> DataFrame:
                         columns = [pa.array(c, type=pa.int64()) for c in (zip(*found) if found else [[]] * 4)]
                         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return files.repartition("path").mapInArrow(read, DOCUMENT_SCHEMA)
+    return files.repartition(max(1, manifest.count()), "path").mapInArrow(read, DOCUMENT_SCHEMA)
 
 
 def document_token_files(spark: SparkSession, source_dir: str) -> DataFrame:

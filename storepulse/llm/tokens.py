@@ -23,9 +23,9 @@ from tokenizers import Tokenizer, pre_tokenizers
 END_ID = 2
 END = END_ID.to_bytes(4, "little")
 VOCABULARY_FILE = "word_bpe_49k.json"
-SLICE_BYTES = 16_000_000
-#: Words remembered per Python worker, about 150 MB.
-REMEMBERED_WORDS = 800_000
+SLICE_BYTES = 4_000_000
+#: Words remembered per Python worker, about 40 MB.
+REMEMBERED_WORDS = 200_000
 #: Lower-case letters that the tokenizer's normalizer leaves as they are.
 LETTERS = "a-zß-öø-ÿ"
 PLAIN_WORD = re.compile(f"[{LETTERS}]+")
@@ -80,17 +80,22 @@ class WordEncoder:
         self._learn({*stems, *CLOSING} - known.keys())
         return [known[s] + known[w[-1]] if c else known[s] for s, w, c in zip(stems, words, closed)]
 
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        """The ids of each text, closed by END_ID, as little-endian unsigned
-        32-bit integers. A null text counts as empty."""
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, as little-endian unsigned 32-bit integers, and the
+        bounds between the texts. Each text is closed by END_ID; a null text counts as empty."""
         texts = pc.fill_null(texts, "")
         special = pc.match_substring(texts, "<|")  # special tokens are matched before letters are lowered
         words = pc.ascii_split_whitespace(pc.if_else(special, texts, pc.ascii_lower(texts)))
         coded = words.flatten().dictionary_encode()
-        ids = self._word_ids(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        codes = coded.indices.to_numpy().tolist()
-        bounds = (words.offsets.to_numpy() - words.offsets[0].as_py()).tolist()
-        return [b"".join([ids[c] for c in codes[i:j]]) + END for i, j in zip(bounds, bounds[1:])]
+        pieces = [*self._word_ids(coded.dictionary.to_numpy(zero_copy_only=False).tolist()), END]
+        ends = words.offsets.to_numpy()[1:] - words.offsets[0].as_py()
+        codes = np.insert(coded.indices.to_numpy(), ends, len(pieces) - 1)
+
+        ids, sizes = np.frombuffer(b"".join(pieces), dtype="<u4"), np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
+        first, size = (np.cumsum(sizes) - sizes)[codes], sizes[codes]
+        after = np.cumsum(size)
+        bounds = np.concatenate([[0], after[ends + np.arange(len(ends))]])
+        return ids[np.repeat(first - after + size, size) + np.arange(bounds[-1])], bounds
 
 
 @functools.lru_cache(maxsize=2)

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from storepulse.llm.mixing import fit_rates, mix, train_domains
+from storepulse.llm.mixing import fit_rates, labelled_languages, mix, train_domains
 
 SCHEMA = "doc_id long, text string, lang string, rate int"
 
@@ -45,3 +45,12 @@ def test_rare_domains_are_known(spark):
     rows = [(f"common words {i}", "common") for i in range(300)] + [(f"rare words {i}", f"rare{i}") for i in range(10)]
     model = train_domains(spark.createDataFrame(rows, "text string, domain string"), limit=50)
     assert sorted(model.stages[0].labels) == sorted({domain for _, domain in rows})
+
+
+def test_labelled_texts_are_drawn_by_id(spark):
+    rows = [(i, f"text {i}", "rare" if i % 100 == 0 else "common", i) for i in range(400)] + [(None, "x", "common", 0), (7, None, "common", 0)]
+    labels = spark.createDataFrame([(i, 0) for i in range(0, 400, 2)] + [(0, 0), (None, 0)], "doc_id long, toxic int")
+    drawn = labelled_languages(spark.createDataFrame(rows, SCHEMA), labels, limit=30).collect()
+    assert 30 <= len(drawn) <= 34 and len(set(drawn)) == len(drawn)
+    assert {r.text for r in drawn if r.domain == "rare"} == {f"text {i}" for i in (0, 100, 200, 300)}
+    assert all(int(r.text.split()[1]) % 2 == 0 for r in drawn)

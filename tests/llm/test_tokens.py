@@ -32,8 +32,9 @@ def expected():
 
 
 def test_words_encode_as_whole_texts(expected):
-    encoded = WordEncoder(default_vocabulary()).encode(pa.array(TEXTS))
-    assert [e == expected[i * 7 % 9].tobytes() for i, e in enumerate(encoded)] == [True] * len(TEXTS)
+    ids, bounds = WordEncoder(default_vocabulary()).encode(pa.array(TEXTS))
+    assert len(bounds) == len(TEXTS) + 1 and bounds[-1] == len(ids)
+    assert all(np.array_equal(ids[a:b], expected[i * 7 % 9]) for i, (a, b) in enumerate(zip(bounds, bounds[1:])))
 
 
 def test_files_round_trip(spark, documents, expected):
