@@ -18,10 +18,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from storepulse.llm.texts import lower_ascii
+
 #: Characters of addresses that are held at once, 4 bytes each.
 BLOCK_CHARACTERS = 4_000_000
 SLASH = ord("/")
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 @dataclass(frozen=True)
@@ -126,7 +127,7 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     and the path up to `?` or `#`. Both are empty for NULL and where there is no `://`."""
     pattern = r"(?s)\A.*?://([^/?#]*)([^?#]*)"
     url = F.coalesce(url, F.lit(""))
-    return F.translate(F.regexp_extract(url, pattern, 1), UPPER, LOWER), F.regexp_extract(url, pattern, 2)
+    return lower_ascii(F.regexp_extract(url, pattern, 1)), F.regexp_extract(url, pattern, 2)
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule] = RULES, default: str = "allow", id_column: str = "page_id", url_column: str = "url") -> DataFrame:
