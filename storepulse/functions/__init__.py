@@ -7,6 +7,7 @@ from storepulse.functions.parsing import (
     decode_body,
     hour_grain,
     is_json_object,
+    json_object,
     month_grain,
     month_index,
     parse_order_time,
@@ -25,7 +26,7 @@ from storepulse.functions.normalize import (
 
 __all__ = [
     "PRODUCT_CATEGORIES", "anomaly_flag", "blank_to_null", "body_defect",
-    "day_grain", "decode_body", "hour_grain", "is_json_object", "month_grain",
+    "day_grain", "decode_body", "hour_grain", "is_json_object", "json_object", "month_grain",
     "month_index", "normalize_store_id", "numeric_temperature", "parse_order_time",
     "parse_sale_body", "product_category", "typed_sale", "untyped_sale",
 ]

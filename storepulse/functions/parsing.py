@@ -65,6 +65,12 @@ def is_json_object(text: Column | str) -> Column:
     return t.startswith("{") & t.endswith("}") & _is_one_value(t) & _in_array(t).isNotNull()
 
 
+def json_object(text: Column | str) -> Column:
+    """The text's JSON object as a variant; NULL where ``is_json_object`` is false."""
+    t = strip_space(text)
+    return F.when(t.startswith("{") & _is_one_value(t), F.try_variant_get(_in_array(t), "$[0]", "variant"))
+
+
 def body_defect(text: Column | str) -> Column:
     """Why a body cannot be parsed: 'empty', 'invalid_json', or NULL for a JSON object."""
     t = _col(text)

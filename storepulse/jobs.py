@@ -23,6 +23,7 @@ from storepulse.functions import (
 from storepulse.operators import (
     analytics,
     cleaning,
+    customers,
     enrichment,
     kpis,
     layout,
@@ -30,6 +31,7 @@ from storepulse.operators import (
     quality,
     registry,
     scoring,
+    timelines,
 )
 from storepulse.plans import backfill, bronze, gold, refresh, silver
 from storepulse.schemas import SILVER_COLUMNS
@@ -467,6 +469,27 @@ def registry_firmware_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     return registry.registry_firmware_drift(j.deduped_readings(), j.raw.device_registry())
 
 
+def device_state_at_sale(spark: SparkSession, source_dir: str) -> DataFrame:
+    j = Job(spark, source_dir)
+    return timelines.device_state_at_sale(j.raw.hub_messages(), j.readings())
+
+
+def device_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
+    return timelines.device_incidents(Job(spark, source_dir).readings())
+
+
+def month_close_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    return timelines.month_close_restatements(Job(spark, source_dir).raw.hub_messages())
+
+
+def message_field_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.message_field_drift(Job(spark, source_dir).raw.hub_messages())
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.customer_cohort_retention(Job(spark, source_dir).sales())
+
+
 # Learned and forecast analyses ------------------------------------------------------------
 
 def store_kmeans_segments(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.functions import body_defect, decode_body, normalize_store_id, parse_order_time
+from storepulse.functions import body_defect, decode_body, json_object, normalize_store_id, parse_order_time
 from storepulse.operators.cleaning import dedup_by_key
-from storepulse.schemas import DEVICE_COLUMNS, SALE_COLUMNS
+from storepulse.schemas import DEVICE_COLUMNS, SALE_COLUMNS, SALE_SCHEMA
 
 DELIVERY_KEY = ["hub_partition", "seq_no"]
 LATE_AFTER_SECONDS = 3600
@@ -27,6 +27,30 @@ def message_redelivery_audit(messages: DataFrame) -> DataFrame:
             .where(F.col("copies") > 1))
 
 
+def message_field_drift(messages: DataFrame) -> DataFrame:
+    """Each field name and JSON type that deliveries hold, and whether the sale schema takes it.
+
+    A delivery counts once however often it arrived, and a body that repeats a name counts
+    with the last value. Only top-level fields of bodies that are JSON objects count.
+    """
+    bodies = messages.dropDuplicates(DELIVERY_KEY).select("enqueued_at", json_object(decode_body("body")).alias("sale"))
+    fields = bodies.lateralJoin(messages.sparkSession.tvf.variant_explode(F.col("sale").outer()))
+    found = F.schema_of_variant("value")
+    json_type = (
+        F.when(found == "STRING", "string").when(found == "BOOLEAN", "boolean").when(found == "VOID", "null")
+        .when(found.startswith("OBJECT"), "object").when(found.startswith("ARRAY"), "array").otherwise("number")
+    )
+    texts = [f.name for f in SALE_SCHEMA.fields if f.dataType.simpleString() == "string"]
+    numbers = [f.name for f in SALE_SCHEMA.fields if f.name not in texts]
+    name, kind = F.col("field_name"), F.col("json_type")
+    expected = (name.isin(texts) & kind.isin("string", "null")) | (name.isin(numbers) & kind.isin("number", "null"))
+    return (
+        fields.groupBy(F.col("key").alias("field_name"), json_type.alias("json_type"))
+        .agg(F.count(F.lit(1)).alias("messages"), F.min("enqueued_at").alias("first_seen"), F.max("enqueued_at").alias("last_seen"))
+        .withColumn("expected", expected)
+    )
+
+
 def conflicting_order_duplicates(sales: DataFrame) -> DataFrame:
     """OrderIDs sent in at least two distinct versions of the 14 fields.
 
@@ -248,3 +272,17 @@ LEFT JOIN (SELECT CAST(date_trunc('month', order_date) AS TIMESTAMP) AS order_mo
                   CAST(SUM(distinct_orders) AS BIGINT) AS daily_orders
            FROM daily GROUP BY 1, 2) d
   ON m.order_month = d.order_month AND m.Region IS NOT DISTINCT FROM d.Region"""
+
+MESSAGE_FIELD_DRIFT_SQL = """
+SELECT field_name, json_type, COUNT(*) AS messages, min(enqueued_at) AS first_seen, max(enqueued_at) AS last_seen,
+       CASE WHEN field_name IN ('Quantity', 'UnitPrice', 'SalesAmount', 'Temperature', 'AnomalyFlag')
+            THEN json_type IN ('number', 'null')
+            WHEN field_name IN ('OrderID', 'CustomerID', 'Region', 'StoreID', 'Product', 'OrderTime',
+                                'DeviceType', 'DeviceStatus', 'AnomalyType')
+            THEN json_type IN ('string', 'null') ELSE false END AS expected
+FROM (SELECT enqueued_at, f.key AS field_name,
+             CASE f.type WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+                         WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS json_type,
+             row_number() OVER (PARTITION BY hub_partition, seq_no, f.key ORDER BY f.id DESC) AS rn
+      FROM (SELECT DISTINCT hub_partition, seq_no, enqueued_at, j FROM msg_ok WHERE ok) m, json_each(m.j) f)
+WHERE rn = 1 GROUP BY field_name, json_type"""

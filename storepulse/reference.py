@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 
 from storepulse.functions.parsing import SQL_FUNCTIONS
-from storepulse.operators import analytics, cleaning, enrichment, kpis, quality, registry, scoring
+from storepulse.operators import analytics, cleaning, customers, enrichment, kpis, quality, registry, scoring, timelines
 from storepulse.sources.messages import PARSED_MESSAGES_SQL
 
 SHARED_CTES = [PARSED_MESSAGES_SQL, cleaning.DEDUP_SQL, enrichment.SILVER_ROWS_SQL,
@@ -139,6 +139,11 @@ QUERY_SQL = {
     "temperature_zscore_anomalies": analytics.TEMPERATURE_ZSCORE_ANOMALIES_SQL,
     "store_daily_device_health": analytics.STORE_DAILY_DEVICE_HEALTH_SQL,
     "firmware_anomaly_rates": analytics.FIRMWARE_ANOMALY_RATES_SQL,
+    "message_field_drift": quality.MESSAGE_FIELD_DRIFT_SQL,
+    "device_state_at_sale": timelines.DEVICE_STATE_AT_SALE_SQL,
+    "device_incidents": timelines.DEVICE_INCIDENTS_SQL,
+    "month_close_restatements": timelines.MONTH_CLOSE_RESTATEMENTS_SQL,
+    "customer_cohort_retention": customers.CUSTOMER_COHORT_RETENTION_SQL,
     "registry_firmware_drift": registry.REGISTRY_FIRMWARE_DRIFT_SQL,
 }
 
