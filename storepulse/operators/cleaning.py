@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Values that replace NULL before deduplication, per side.
@@ -36,6 +38,22 @@ def dedup_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
                       ).select(*df.columns)
 
 
+def same_key(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
+    """Equal keys, NULL with NULL, where the right side's have the prefix ``known_``."""
+    return reduce(Column.__and__, (left[k].eqNullSafe(right[f"known_{k}"]) for k in keys))
+
+
+def rows_before_known(new: DataFrame, known: DataFrame, keys: list[str], order: list[str], place: str) -> DataFrame:
+    """New rows whose key isn't known, or whose ``order`` columns come before the known row's.
+
+    ``known_<place>`` tells where the known row lies that a new one replaces; NULL if none.
+    """
+    known = known.select(*(F.col(c).alias(f"known_{c}") for c in [*keys, *order, place]))
+    comes_first = F.struct(*order) < F.struct(*(F.col(f"known_{c}").alias(c) for c in order))
+    joined = new.join(known, same_key(new, known, keys), "left").where(F.col(f"known_{place}").isNull() | comes_first)
+    return joined.select(*new.columns, f"known_{place}")
+
+
 def dedup_sale_orders(sales: DataFrame) -> DataFrame:
     """One sale per OrderID after a missing Product is filled with 'Unknown'.
 

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from storepulse.catalog import Lakehouse
 from storepulse.functions import day_grain, parse_order_time
-from storepulse.operators.cleaning import DEVICE_KEY, SALE_FILLS, SALE_KEY, dedup_device_readings, fill_missing
+from storepulse.operators.cleaning import DEVICE_KEY, SALE_FILLS, SALE_KEY, dedup_device_readings, fill_missing, rows_before_known, same_key
 from storepulse.operators.enrichment import silver_sales_readings
 from storepulse.operators.timelines import DELIVERY, first_sales
 from storepulse.plans.gold import gold_frames
@@ -76,19 +76,6 @@ class MonthlyTables:
         self.spark.createDataFrame([(m, version) for m in months], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log)
 
 
-def _same(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    return reduce(Column.__and__, (left[k].eqNullSafe(right[f"known_{k}"]) for k in keys))
-
-
-def _changed(new: DataFrame, known: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """New rows that come before the known row of their key, or have none, with the month
-    that the known row is in (`from_month`)."""
-    known = known.select(*(F.col(c).alias(f"known_{c}") for c in [*keys, *order, "month_key"]))
-    comes_first = F.struct(*order) < F.struct(*(F.col(f"known_{c}").alias(c) for c in order))
-    joined = new.join(known, _same(new, known, keys), "left").where(F.col("known_month_key").isNull() | comes_first)
-    return joined.select(*new.columns, F.col("known_month_key").alias("from_month"))
-
-
 def update_layers(spark: SparkSession, messages: DataFrame, readings: DataFrame, lake: Lakehouse) -> list[int]:
     """Add messages and readings to silver and the six gold tables; returns the months rewritten.
 
@@ -105,20 +92,20 @@ def update_layers(spark: SparkSession, messages: DataFrame, readings: DataFrame,
 
     known = {name: tables.read(name, frame.drop("month_key").schema) for name, (frame, _, _) in sides.items()}
     changed = {
-        name: materialize(_changed(frame, known[name], keys, order), lake.scratch("incremental"))
+        name: materialize(rows_before_known(frame, known[name], keys, order, "month_key"), lake.scratch("incremental"))
         for name, (frame, keys, order) in sides.items()
     }
-    touched = reduce(DataFrame.union, (c.select(m) for c in changed.values() for m in ("month_key", "from_month")))
+    touched = reduce(DataFrame.union, (c.select(m) for c in changed.values() for m in ("month_key", "known_month_key")))
     months = sorted(r[0] for r in touched.where("month_key is not null").distinct().collect())
     if not months:
         return []
 
     current = {}
     for name, (frame, keys, _) in sides.items():
-        new = changed[name].drop("from_month")
-        replaced = changed[name].where("from_month is not null").select(*(F.col(k).alias(f"known_{k}") for k in keys))
+        new = changed[name].drop("known_month_key")
+        replaced = changed[name].where("known_month_key is not null").select(*(F.col(k).alias(f"known_{k}") for k in keys))
         before = known[name].where(F.col("month_key").isin(months))
-        stays = before.join(replaced, _same(before, replaced, keys), "left_anti")
+        stays = before.join(replaced, same_key(before, replaced, keys), "left_anti")
         current[name] = tables.write(stays.select(*frame.columns).unionByName(new), name, version, "OrderTime")
 
     silver = silver_sales_readings(current["sales"], current["readings"])

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
 from storepulse.catalog import Lakehouse
 from storepulse.functions import hour_grain, parse_order_time
 from storepulse.operators.cleaning import dedup_device_readings, dedup_sale_orders
+from storepulse.operators.timelines import first_sales
 from storepulse.sources.messages import parse_sale_messages
 from storepulse.sources.raw import RawSources
 from storepulse.streaming.aggregates import stream_sales_by_region_hour
@@ -65,23 +69,30 @@ def test_stream_dedup_lands_each_order_once(spark, lake, arriving):
 
 def test_stream_hourly_sales_count_each_order_once(spark, lake, arriving):
     raw, deliver, stream = arriving
-    for i in range(3):
+    for i in (2, 0, 1):
         deliver(i)
         last = collect(stream_sales_by_region_hour(spark, stream(), lake))
     again = collect(stream_sales_by_region_hour(spark, stream(), lake))
     assert diff_rows(again, last) == []
-    counted = sum(r[2] for r in again)
-    # Which version of a re-sent order survives is open, so the count is bounded
-    # by the orders whose versions all parse and the orders with any version that does.
-    versions = (parse_sale_messages(raw).withColumn("_t", parse_order_time("OrderTime"))
-                .groupBy("OrderID").agg(F.min(F.col("_t").isNotNull().cast("int")).alias("all_ok"),
-                                        F.max(F.col("_t").isNotNull().cast("int")).alias("any_ok")))
-    low, high = versions.agg(F.sum("all_ok"), F.sum("any_ok")).first()
-    assert low <= counted <= high
-    batch = (dedup_sale_orders(parse_sale_messages(raw))
-             .withColumn("_t", parse_order_time("OrderTime")).where(F.col("_t").isNotNull())
-             .groupBy(hour_grain("_t").alias("window_start"), "Region").count())
-    assert abs(len(again) - batch.count()) <= high - low
+    at = parse_order_time("OrderTime")
+    batch = (first_sales(raw).withColumn("at", at).where("at is not null")
+             .groupBy(hour_grain("at").alias("window_start"), "Region").agg(F.count("*"), F.sum("SalesAmount")))
+    assert diff_rows(again, collect(batch)) == []
+
+
+def test_hours_follow_an_order_that_moves(spark, lake, scratch_dir):
+    # Made-up sales: order a is first known for a day that it then leaves.
+    def deliver(*sales):
+        rows = [(0, seq, dt.datetime(2026, 1, 9, seq), bytearray(json.dumps({"OrderID": o, "OrderTime": t, "SalesAmount": x}).encode()))
+                for seq, o, t, x in sales]
+        spark.createDataFrame(rows, "hub_partition int, seq_no long, enqueued_at timestamp, body binary").coalesce(1).write.mode("append").parquet(f"{scratch_dir}/bus")
+        stream = spark.readStream.schema(spark.read.parquet(f"{scratch_dir}/bus").schema).parquet(f"{scratch_dir}/bus")
+        return sorted((r[0].isoformat(), *r[1:]) for r in collect(stream_sales_by_region_hour(spark, stream, lake)))
+
+    assert deliver((5, "a", "2026-01-01 10:59:59", 1.0), (6, None, "none", 1.0)) == [("2026-01-01T10:00:00", None, 1, 1.0)]
+    assert deliver((4, "a", "2026-01-02 10:00:00", None), (7, None, "2026-01-03", 1.0)) == [("2026-01-02T10:00:00", None, 1, None)]
+    assert deliver((3, None, "2026-01-03", 2.0), (8, "a", "2026-01-01", 9.0)) == [
+        ("2026-01-02T10:00:00", None, 1, None), ("2026-01-03T00:00:00", None, 1, 2.0)]
 
 
 def test_stream_silver_upsert_keeps_one_version_per_order(spark, lake, arriving):
