@@ -18,13 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never text of the article.
 DROPPED = frozenset(
-    "aside button dialog footer form head iframe menu nav noscript object script select style svg template textarea".split()
+    "aside button dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split()
 )
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span "
     "strike strong sub sup time tt u var wbr".split()
 )
 LANDMARKS = frozenset(["article", "main"])
+#: What a page's head may hold; anything else ends it, as its end tag may be left out.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 #: A part belongs to the article from this share of the core's density, as a short part is
 #: less dense than a long one with the same paragraphs, and from that of a paragraph of this length.
 DENSE_SHARE, PARAGRAPH_CHARS = 0.3, 80
@@ -35,11 +37,13 @@ CLOSES = {
 }
 #: Elements that such an implied end does not reach beyond.
 ENCLOSING = frozenset("article body div dl main ol section table ul".split())
-#: Words in class, id and role that name parts around an article.
+#: Words in class, id and role that name parts around an article. Sharing counts only at
+#: the start of a name or after "post", as "market-share" isn't about it.
 AROUND = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|"
-    r"footer|masthead|menu|modal|navbar|navigation|nav|newsletter|notice|popup|promo\w*|related|replies|share|sharing|"
-    r"sidebar|social|sponsor\w*|subscribe|toolbar)(?:$|[\s_-])|(?:^|\s)widget(?:$|\s)",
+    r"footer|masthead|menu|modal|navbar|navigation|nav|newsletter|notice|popup|promo\w*|related|replies|"
+    r"sidebar|social|sponsor\w*|subscribe|toolbar)(?:$|[\s_-])|(?:^|\s)widget(?:$|\s)|"
+    r"(?:^|\s|post[_-])(?:share|sharing)(?:$|[\s_-])",
     re.IGNORECASE,
 )
 
@@ -83,6 +87,8 @@ class PageTree(HTMLParser):
             self.open = found.parent
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open.tag == "head" and tag not in IN_HEAD:
+            self.open = self.open.parent
         if tag in ("html", "body"):
             return
         if tag in CLOSES:
@@ -124,9 +130,13 @@ class PageTree(HTMLParser):
 def exclude_surroundings(elements: list[Element]) -> None:
     """Settle which elements lie around the article: the marked ones with all they hold.
 
-    A form or a part with a telling name that holds the page's title and most of its
-    text is the frame of the page instead. Where such parts hold all text, none is left out.
+    A form or a part with a telling name that holds most of the page's text, and its title
+    or first article, is the frame of the page instead. Where such parts hold all text, none
+    is left out.
     """
+    first = next((e for e in elements if e.tag == "article" and not e.around), None)
+    if first is not None:
+        first.titled = True
     for element in reversed(elements[1:]):
         if not element.around:
             element.parent.size += element.size

@@ -35,6 +35,14 @@ def test_all_sections_are_kept_and_lists_of_links_left():
         (f"<p>{PARAGRAPH}</p><div hidden><div><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p></div></div>", PARAGRAPH),
         (f"Skip<form><div class=has-sidebar><h1>T</h1><div><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p></div></div></form>", f"T {PARAGRAPH} {PARAGRAPH}"),
         (f"<div class=related><p>{PARAGRAPH}</p></div>", PARAGRAPH),
+        (f"<h1>Title</h1><div class='layout with-sidebar'><article><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p></article></div>",
+         f"{PARAGRAPH} {PARAGRAPH}"),
+        (f"<article><p>{PARAGRAPH}</p><div class=market-share><p>{PARAGRAPH}</p></div><div class=share-links>Send it</div></article>",
+         f"{PARAGRAPH} {PARAGRAPH}"),
+        (f"<title>Site</title><article><p>{PARAGRAPH}</p></article>", PARAGRAPH),
+        (f"<head><title>Site</title><body><article><p>{PARAGRAPH}</p></article>", PARAGRAPH),
+        (f"<article><p>{PARAGRAPH}</p></article><section class=comments>{'<article>A long comment by a reader.</article>' * 40}</section>",
+         PARAGRAPH),
     ],
 )
 def test_article_is_found(html, text):
