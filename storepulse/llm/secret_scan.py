@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storepulse.llm.storage import stored
@@ -47,28 +47,22 @@ PRIVATE_KEY = Rule("private_key", 1, "-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----")
 RULES = (ASSIGN, ACCESS, HEX, PRIVATE_KEY)
 
 
-def find(text: Column, rule: Rule, kind: int) -> Column:
-    """All matches of a rule from left to right, with their positions in characters.
-
-    A match starts after the texts between the matches so far and these matches.
-    """
+def matches_of(text: Column, rule: Rule, kind: int) -> Column:
+    """A rule's matches from left to right: their place in this order, `length`, the
+    `size` of the rule's value, and `reach`, the characters since the end of the last one."""
     pattern = F.lit(rule.pattern)
-    between, matches = F.split(text, rule.pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0))
-    lengths = F.transform(matches, F.length)
-    starts = F.transform(
-        matches, lambda _, i: F.aggregate(F.slice(between, 1, i + 1), F.lit(0), lambda n, x: n + F.length(x))
-        + F.aggregate(F.slice(lengths, 1, i), F.lit(0), lambda n, x: n + x),
-    )
+    between = F.transform(F.split(text, rule.pattern, -1), F.length)
+    lengths = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.length)
     sizes = F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.value)), F.length) if rule.value else lengths
-    found = F.transform(
-        F.arrays_zip(starts.alias("start"), lengths.alias("length"), sizes.alias("size")),
-        lambda m: F.struct(
-            m["start"].alias("start"), F.lit(kind).alias("kind"), F.lit(rule.name).alias("rule"),
-            (m["start"] + m["length"]).alias("end"), m["size"].alias("size"),
+    zipped = F.arrays_zip(between.alias("between"), lengths.alias("length"), sizes.alias("size"))
+    matches = F.transform(
+        zipped, lambda m, i: F.struct(
+            F.lit(kind).alias("kind"), i.alias("place"), m["length"].alias("length"), m["size"].alias("size"),
+            (m["between"] + m["length"]).alias("reach"),
         ),
     )
-    kept = F.transform(F.filter(found, lambda m: m["size"] >= rule.least), lambda m: m.dropFields("size"))
-    return F.when(text.rlike(rule.pattern), kept)
+    # The text after the last match has no length of a match.
+    return F.when(text.rlike(rule.pattern), F.filter(matches, lambda m: m["length"].isNotNull()))
 
 
 def blob_of(text: Column) -> Column:
@@ -92,11 +86,19 @@ def scan_unseen(documents: DataFrame, ledger: DataFrame | None = None, rules: tu
         seen = ledger.groupBy("blob").agg(F.array_distinct(F.flatten(F.collect_set("rules"))).alias("seen"))
         left = F.array_except(keys, F.coalesce("seen", F.array().cast("array<string>")))
         pending = blobs.join(seen, "blob", "left").select("blob", "text", left.alias("rules")).where(F.size("rules") > 0)
-    empty = F.array().cast(LEDGER_SCHEMA.partition("findings ")[2])
-    found = [
-        F.coalesce(F.when(F.array_contains("rules", r.key), find(F.col("text"), r, kind)), empty) for kind, r in enumerate(rules)
-    ]
-    return pending.select("blob", "rules", F.array_sort(F.concat(*found)).alias("findings"))
+    none = F.array().cast("array<struct<kind: int, place: int, length: int, size: int, reach: int>>")
+    found = [F.coalesce(F.when(F.array_contains("rules", r.key), matches_of(F.col("text"), r, kind)), none) for kind, r in enumerate(rules)]
+    # A match ends where all before it in its text have reached. The matches stay in the
+    # partitions of their blobs, so neither the sums nor the lists need a shuffle.
+    matches = pending.select("blob", "rules", F.explode_outer(F.concat(*found)).alias("m")).select("blob", "rules", "m.*")
+    end = F.sum("reach").over(Window.partitionBy("blob", "kind").orderBy("place")).cast("int")
+    names = F.array(*(F.lit(r.name) for r in rules))
+    least = F.array(*(F.lit(r.least) for r in rules))
+    finding = F.struct((F.col("end") - F.col("length")).alias("start"), "kind", F.get(names, F.col("kind")).alias("rule"), "end")
+    kept = F.when(F.col("size") >= F.get(least, F.col("kind")), finding)
+    return matches.withColumn("end", end).groupBy("blob").agg(
+        F.first("rules").alias("rules"), F.array_sort(F.collect_list(kept)).alias("findings"),
+    )
 
 
 def findings_by_document(documents: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:

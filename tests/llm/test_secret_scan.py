@@ -54,3 +54,13 @@ def test_only_unseen_texts_and_rules_are_scanned(spark):
     spans = {r.doc_id: [(f.rule, f.start) for f in r.findings] for r in found.collect()}
     assert spans == {1: [("assign", 0), ("triple", 6), ("triple", 9)], 2: [("assign", 0), ("triple", 6), ("triple", 9)], 3: [], 4: [("triple", 4)]}
     assert scan_unseen(first.limit(0)).count() == 0
+
+
+def test_a_text_of_many_secrets(spark):
+    """A log of 60,000 digests, which a scan in time square to them would not finish."""
+    line = "é " + "0123456789abcdef" * 2 + " token=abcdefg;\n"
+    documents = spark.createDataFrame([(1, line * 60_000, 0, 0)], SCHEMA)
+    [row] = scan_unseen(documents).collect()
+    assert [(f.rule, f.start, f.end) for f in row.findings] == [
+        (rule, n * len(line) + start, n * len(line) + end) for n in range(60_000) for rule, start, end in (("hex", 2, 34), ("assign", 35, 48))
+    ]
