@@ -22,7 +22,8 @@ CHUNK = 2_000
 #: What every licence statement has a match of; other texts aren't split into words.
 HINT = (
     r"(?i)licen[cs]e|redistribut|hereby|waived|unencumbered|advertising|permission|furnished|terms[\W_]+of|covered[\W_]+by|"
-    r"(?:released|distributed|available|published|provided)[\W_]+under"
+    r"(?:released|distributed|available|published|provided)[\W_]+under|"
+    r"under[\W_]+(?:mit|mpl|apache|gpl|bsd|unlicense)\b"
 )
 TEMPLATE_SCHEMA = "anchor string, license string, before int, length int, phrases array<string>, bigrams array<string>, longer array<string>"
 
@@ -50,8 +51,8 @@ def template_rows() -> list[tuple]:
 
 def words_of(text: Column) -> Column:
     """Lower-case runs of letters and digits, as in `license_templates.words_in`."""
-    plain = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
-    return F.split(F.replace(plain, F.lit("licence"), F.lit("license")), " ")
+    spelled = F.replace(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), F.lit("license:"), F.lit("license is "))
+    return F.split(F.trim(F.regexp_replace(spelled, r"[^\p{L}\p{N}]+", " ")), " ")
 
 
 def bigrams_of(words: Column) -> Column:

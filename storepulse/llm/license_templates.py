@@ -9,10 +9,12 @@ from __future__ import annotations
 import re
 
 #: What precedes a licence's name in a statement.
-OPENINGS = tuple(
-    f"{verb} under{article}" for verb in ("licensed", "released", "distributed", "available", "published", "provided")
-    for article in ("", " the", " a")
-) + ("under the terms of the", "subject to the terms of the", "covered by the")
+VERBS = ("licensed", "released", "distributed", "available", "published", "provided")
+OPENINGS = tuple(f"{verb} under{article}" for verb in VERBS for article in ("", " the", " a")) + (
+    "under the terms of the", "subject to the terms of the", "covered by the", "under the", "license is", "license is the",
+)
+#: Licences that are often offered together, as in "MIT or Apache-2.0".
+CHOICES = (("MIT", "Apache-2.0"), ("MIT", "GPL-2.0"), ("MIT", "GPL-3.0"), ("MPL-2.0", "Apache-2.0"), ("MIT", "BSD-3-Clause"), ("MIT", "Unlicense"))
 
 
 def gnu_names(name: str, short: str, version: str) -> list[str]:
@@ -31,7 +33,7 @@ NAMES: dict[str, list[str]] = {
     "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD", "0BSD License"],
     "AGPL-3.0": gnu_names("Affero General Public License", "AGPL", "3.0"),
     "Apache-1.1": versioned(("Apache License", "Apache Software License", "Apache"), "1.1"),
-    "Apache-2.0": versioned(("Apache License", "Apache Software License", "Apache"), "2.0"),
+    "Apache-2.0": [*versioned(("Apache License", "Apache Software License", "Apache"), "2.0"), "Apache 2", "Apache2", "Apache v2"],
     "Artistic-2.0": versioned(("Artistic License",), "2.0"),
     "BSD-2-Clause": ["BSD 2-Clause", "2-Clause BSD", "Simplified BSD License", "FreeBSD License", "two-clause BSD"],
     "BSD-3-Clause": ["BSD 3-Clause", "3-Clause BSD", "New BSD License", "Modified BSD License", "Revised BSD License", "three-clause BSD"],
@@ -124,8 +126,18 @@ NOTICES: tuple[tuple[str, str, tuple[str, ...]], ...] = (
 
 
 def words_in(text: str) -> list[str]:
-    """Lower-case runs of letters and digits; "licence" counts as "license"."""
-    return re.findall(r"[^\W_]+", text.lower().replace("licence", "license"))
+    """Lower-case runs of letters and digits; "licence" counts as "license", and a colon after it as "is"."""
+    return re.findall(r"[^\W_]+", text.lower().replace("licence", "license").replace("license:", "license is "))
+
+
+def short_statements(license_id: str) -> list[list[str]]:
+    """Statements that name a licence by its identifier alone."""
+    name = words_in(license_id)
+    together = [a if b == license_id else b for a, b in CHOICES if license_id in (a, b)]
+    return [
+        ["license", "is", *name], [*name, "licensed"], *([verb, "under", *name] for verb in VERBS),
+        *(["under", *words_in(other), *between, *name] for other in together for between in ([], ["and"], ["or"])),
+    ]
 
 
 def all_templates() -> list[tuple[str, list[str], list[str]]]:
@@ -134,8 +146,11 @@ def all_templates() -> list[tuple[str, list[str], list[str]]]:
     for license_id, names in NAMES.items():
         tag = words_in(f"SPDX-License-Identifier: {license_id}")
         found.append((license_id, tag, [" ".join(tag[2:])]))
+        found += [(license_id, words, [" ".join(words)]) for words in short_statements(license_id)]
         for name in {tuple(words_in(n)): None for n in names}:
             for opening in map(words_in, OPENINGS):
+                if opening == ["under", "the"] and "license" not in name:
+                    continue  # Too little to tell a statement from other text.
                 # A name of one word is told from other uses of the word by the one before it.
                 phrase = name if len(name) > 1 else (opening[-1], *name)
                 found.append((license_id, [*opening, *name], [" ".join(phrase)]))

@@ -35,6 +35,9 @@ def test_relatives_are_told_apart_wherever_they_stand(spark):
          "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.", {"GPL-3.0"}),
         ("Released under the LGPL v2.1", {"LGPL-2.1"}), ("SPDX-License-Identifier: MIT-0", {"MIT-0"}),
         ("Distributed under the BSD 3-Clause License", {"BSD-3-Clause"}), ("license " * 5000, set()),
+        ("Licensed under MIT.", {"MIT"}), ("License: MIT", {"MIT"}), ("This code is under the MIT license.", {"MIT"}), ("MIT licensed", {"MIT"}),
+        ("Dual-licensed under MIT and Apache-2.0", {"MIT", "Apache-2.0"}), ("Licensed under the Apache 2 license", {"Apache-2.0"}),
+        ("Licence: GPL-3.0-or-later", {"GPL-3.0"}), ("She studied at MIT, without a license. MIT is near.", set()),
     ]
     documents = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
     found = {(r.doc_id, r.license) for r in find_licenses(documents).collect()}
