@@ -478,6 +478,11 @@ def device_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
     return timelines.device_incidents(Job(spark, source_dir).readings())
 
 
+def incident_sales_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    j = Job(spark, source_dir)
+    return timelines.incident_sales_impact(j.raw.hub_messages(), j.readings())
+
+
 def month_close_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
     return timelines.month_close_restatements(Job(spark, source_dir).raw.hub_messages())
 
@@ -490,6 +495,17 @@ def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame
     return customers.customer_cohort_retention(Job(spark, source_dir).sales())
 
 
+def customer_reach_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores one sketch for each day and region and answers every period from these."""
+    j = Job(spark, source_dir, "customer_reach_by_period")
+    return customers.customer_reach_by_period(j.publish(customers.daily_customer_sketches(j.sales()), "gold", "daily_customer_sketches"))
+
+
+def customer_purchase_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    j = Job(spark, source_dir, "customer_purchase_sequences")
+    return customers.customer_purchase_sequences(timelines.first_sales(j.raw.hub_messages()), j.lake.scratch("purchase_histories"))
+
+
 # Learned and forecast analyses ------------------------------------------------------------
 
 def store_kmeans_segments(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
-"""What was the case at an instant: device states at sales, device incidents, and monthly
-sales as they were known when the month closed."""
+"""What was the case at an instant: device states at sales, device incidents and the sales
+they cost, and monthly sales as they were known when the month closed."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.functions import anomaly_flag, day_grain, month_grain, normalize_store_id, parse_order_time
@@ -11,6 +11,10 @@ from storepulse.schemas import SALE_COLUMNS
 from storepulse.sources.messages import parse_sale_messages
 
 DELIVERY = ["enqueued_at", "hub_partition", "seq_no"]
+#: Earlier weeks that tell what a store would have sold during an incident.
+COMPARED_WEEKS = 4
+#: Sums of amounts are subtracted from each other, so they are kept exact.
+EXACT_AMOUNT = "decimal(28, 10)"
 
 
 def first_sales(messages: DataFrame) -> DataFrame:
@@ -69,6 +73,52 @@ def device_incidents(readings: DataFrame) -> DataFrame:
     ).drop("run")
 
 
+def incident_sales_impact(messages: DataFrame, readings: DataFrame) -> DataFrame:
+    """Each incident with its store's sales until recovery, and the mean sales of the same
+    hours one to four weeks earlier.
+
+    An incident that goes on ends with the latest reading. Weeks that begin before the first
+    sale aren't compared; without any the expectation is NULL. An amount beyond 10^18 counts
+    as missing. The sales of a period are what the store had sold by its end less what it had
+    by its start, so incidents aren't paired with sales. These totals are summed within
+    each day and over days, which spreads a busy store over many tasks.
+    """
+    sold = first_sales(messages).select(
+        normalize_store_id("StoreID").alias("store"), parse_order_time("OrderTime").alias("at"), F.col("SalesAmount").try_cast(EXACT_AMOUNT).alias("amount"),
+    ).where("at is not null")
+    stores = readings.groupBy("DeviceID").agg(F.min(normalize_store_id("StoreID")).alias("store")).where("store is not null")
+    latest = readings.agg(F.max(parse_order_time("OrderTime"))).scalar()
+    earliest = sold.agg(F.min("at")).scalar()
+
+    incidents = device_incidents(readings).alias("i").join(stores.alias("s"), F.col("i.DeviceID").eqNullSafe(F.col("s.DeviceID")))
+    incidents = incidents.select("i.DeviceID", "store", "started_at", F.coalesce("recovered_at", latest).alias("ended_at"))
+    weeks = incidents.select("*", F.explode(F.sequence(F.lit(0), F.lit(COMPARED_WEEKS))).alias("week"))
+    back = F.make_dt_interval(F.col("week") * 7)
+    weeks = weeks.where((F.col("week") == 0) | (F.col("started_at") - back >= earliest))
+    edges = F.array(*(F.struct((F.col(c) - back).alias("at"), F.lit(c == "ended_at").alias("is_end")) for c in ("started_at", "ended_at")))
+    edges = weeks.select("*", F.explode(edges).alias("edge")).select("DeviceID", "store", "started_at", "ended_at", "week", "edge.*")
+
+    amounts = sold.where("store is not null").groupBy("store", "at").agg(F.sum("amount").alias("amount"))
+    events = amounts.withColumn("is_sale", F.lit(True)).unionByName(edges.withColumn("is_sale", F.lit(False)), allowMissingColumns=True)
+    events = events.withColumn("day", day_grain("at"))
+    # At one instant edges come first: sales at the start count, those at the end don't.
+    so_far = Window.partitionBy("store", "day").orderBy("at", "is_sale").rowsBetween(Window.unboundedPreceding, 0)
+    placed = events.withColumn("in_day", F.sum("amount").over(so_far)).where("not is_sale")
+    earlier = Window.partitionBy("store").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = events.groupBy("store", "day").agg(F.sum("amount").alias("amount"))
+    before = days.select("store", "day", F.sum("amount").over(earlier).alias("before"))
+
+    def change(total: str, counted: Column) -> Column:
+        signed = F.when(F.col("is_end"), F.col(total)).otherwise(-F.col(total))
+        return F.coalesce(F.sum(F.when(counted, signed)).cast("double"), F.lit(0.0))
+
+    now, compared = F.col("week") == 0, F.col("week") > 0
+    return placed.join(before, ["store", "day"]).groupBy("DeviceID", "started_at", "ended_at", F.col("store").alias("StoreID_norm")).agg(
+        (change("in_day", now) + change("before", now)).alias("sales"),
+        F.try_divide(change("in_day", compared) + change("before", compared), F.count_if(compared & F.col("is_end"))).alias("expected_sales"),
+    )
+
+
 def month_close_restatements(messages: DataFrame) -> DataFrame:
     """Orders and sales per month and region as known when the month closed, and as known now.
 
@@ -115,6 +165,21 @@ WHERE flag = 1 GROUP BY DeviceID, recovered_at"""
 DEVICE_INCIDENTS_SQL = "SELECT * FROM (WITH instants AS (" + """
   SELECT DeviceID, sp_parse_time(OrderTime) AS t, max(sp_flag(AnomalyFlag)) AS flag
   FROM readings GROUP BY 1, 2 HAVING sp_parse_time(OrderTime) IS NOT NULL)""" + DEVICE_INCIDENTS_SQL + ")"
+INCIDENT_SALES_IMPACT_SQL = f"""
+SELECT * FROM (
+WITH sold AS (SELECT sp_store_norm(StoreID) AS store, t, SalesAmount FROM ({FIRST_SALES_SQL}) WHERE t IS NOT NULL),
+     stores AS (SELECT DeviceID AS device, min(sp_store_norm(StoreID)) AS store FROM readings GROUP BY DeviceID),
+     incidents AS (SELECT DeviceID, started_at, store,
+                          coalesce(recovered_at, (SELECT max(sp_parse_time(OrderTime)) FROM readings)) AS ended_at
+                   FROM ({DEVICE_INCIDENTS_SQL}) JOIN stores ON DeviceID IS NOT DISTINCT FROM device WHERE store IS NOT NULL),
+     weeks AS (SELECT *, started_at - to_days(CAST(7 * week AS INTEGER)) AS a, ended_at - to_days(CAST(7 * week AS INTEGER)) AS b
+               FROM incidents, range(5) AS w(week)),
+     sums AS (SELECT DeviceID, started_at, ended_at, weeks.store, week, coalesce(sum(SalesAmount), 0) AS amount
+              FROM weeks LEFT JOIN sold ON sold.store = weeks.store AND t >= a AND t < b
+              WHERE week = 0 OR a >= (SELECT min(t) FROM sold) GROUP BY ALL)
+SELECT DeviceID, started_at, ended_at, store AS StoreID_norm, sum(amount) FILTER (week = 0) AS sales,
+       avg(amount) FILTER (week > 0) AS expected_sales
+FROM sums GROUP BY ALL)"""
 MONTH_CLOSE_RESTATEMENTS_SQL = """
 SELECT order_month, Region, SUM(closing) AS closing_orders, SUM(CASE WHEN closing = 1 THEN SalesAmount END) AS closing_sales,
        SUM(1 - closing) AS final_orders, SUM(CASE WHEN closing = 0 THEN SalesAmount END) AS final_sales

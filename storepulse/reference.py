@@ -144,6 +144,7 @@ QUERY_SQL = {
     "message_field_drift": quality.MESSAGE_FIELD_DRIFT_SQL,
     "device_state_at_sale": timelines.DEVICE_STATE_AT_SALE_SQL,
     "device_incidents": timelines.DEVICE_INCIDENTS_SQL,
+    "incident_sales_impact": timelines.INCIDENT_SALES_IMPACT_SQL,
     "month_close_restatements": timelines.MONTH_CLOSE_RESTATEMENTS_SQL,
     "customer_cohort_retention": customers.CUSTOMER_COHORT_RETENTION_SQL,
     "registry_firmware_drift": registry.REGISTRY_FIRMWARE_DRIFT_SQL,
