@@ -38,7 +38,7 @@ from storepulse.schemas import SILVER_COLUMNS
 from storepulse.sources.messages import parse_sale_messages as parse_messages
 from storepulse.sources.raw import RawSources
 from storepulse.sources.tables import save_table
-from storepulse.streaming import aggregates, dedup, ingest, upsert
+from storepulse.streaming import aggregates, dedup, ingest, silence, upsert
 
 PREVIEW_ROWS = 5
 PRUNED_READ_REGION = "North"
@@ -455,6 +455,11 @@ def stream_store_anomaly_alerts(spark: SparkSession, source_dir: str) -> DataFra
     return aggregates.stream_store_anomaly_alerts(spark, j.raw.device_export_stream(), j.lake)
 
 
+def stream_silent_device_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    j = Job(spark, source_dir, "stream_silent_device_alerts")
+    return silence.stream_silent_device_alerts(spark, j.raw.device_export_stream(), j.lake)
+
+
 def stream_silver_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     j = Job(spark, source_dir, "stream_silver_upsert")
     return upsert.stream_silver_upsert(spark, j.raw.hub_message_stream(), j.deduped_readings(), j.lake)

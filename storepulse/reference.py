@@ -15,7 +15,7 @@ import re
 from storepulse.functions.parsing import SQL_FUNCTIONS
 from storepulse.operators import analytics, cleaning, customers, enrichment, kpis, quality, registry, scoring, timelines
 from storepulse.sources.messages import PARSED_MESSAGES_SQL
-from storepulse.streaming import aggregates
+from storepulse.streaming import aggregates, silence
 
 SHARED_CTES = [PARSED_MESSAGES_SQL, cleaning.DEDUP_SQL, enrichment.SILVER_ROWS_SQL,
                kpis.GOLD_BASE_SQL, scoring.RANKED_SQL, registry.REGISTRY_SQL]
@@ -136,6 +136,7 @@ QUERY_SQL = {
     "region_sales_share": analytics.REGION_SALES_SHARE_SQL,
     "stream_store_anomaly_alerts": STORE_ANOMALY_ALERTS_SQL,
     "stream_sales_by_region_hour": aggregates.SALES_BY_REGION_HOUR_SQL,
+    "stream_silent_device_alerts": silence.SILENT_DEVICE_ALERTS_SQL,
     "stream_silver_upsert": "SELECT * FROM silver",
     "monthly_backfill": kpis.MONTHLY_SALES_BY_REGION_SQL,
     "temperature_zscore_anomalies": analytics.TEMPERATURE_ZSCORE_ANOMALIES_SQL,
