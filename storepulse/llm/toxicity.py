@@ -29,12 +29,13 @@ TRAINING_DOCUMENTS = 20_000
 THRESHOLD = 0.3
 #: Words are also counted by their first letters, so that unseen forms of a word have a score.
 STEM_LETTERS = 5
+#: These counts, the priors and the drift did best in cross-validation over training documents.
 #: Least documents with a word and with a stem that get a score of their own.
 LEAST_WORD, LEAST_STEM = 10, 3
 #: Weight of the Dirichlet priors in documents: all words for a stem, the stem for a word.
-STEM_PRIOR, WORD_PRIOR = 2.0, 5.0
+STEM_PRIOR, WORD_PRIOR = 5.0, 10.0
 #: Taken from each word's score, so that chance gains in long clean texts don't add up.
-DRIFT = 0.5
+DRIFT = 0.75
 LETTERS = re.compile(r"[^\W\d_]+")
 PASSAGES = "array<struct<start: int, end: int, score: double>>"
 
