@@ -46,12 +46,14 @@ def daily_customer_sketches(sales: DataFrame) -> DataFrame:
 def customer_reach_by_period(sketches: DataFrame) -> DataFrame:
     """The estimated number of different customers in each month, quarter and year, by region
     and over all regions, from ``daily_customer_sketches`` alone."""
-    periods = F.array(*(F.struct(F.lit(p).alias("period"), F.trunc("day", p).alias("period_start")) for p in ("month", "quarter", "year")))
+    periods = F.array(*(F.struct(F.lit(p).alias("period"), F.trunc("month", p).alias("period_start")) for p in ("month", "quarter", "year")))
     levels = F.array(
         F.struct(F.lit("region").alias("level"), "Region"),
         F.struct(F.lit("all").alias("level"), F.lit(None).cast("string").alias("Region")),
     )
-    placed = sketches.select("customers", "Region", F.explode(periods).alias("p")).select("customers", "p.*", F.explode(levels).alias("l"))
+    # Quarters, years and the whole are merged from months, which are few.
+    months = sketches.groupBy(F.trunc("day", "month").alias("month"), "Region").agg(F.hll_union_agg("customers").alias("customers"))
+    placed = months.select("customers", "Region", F.explode(periods).alias("p")).select("customers", "p.*", F.explode(levels).alias("l"))
     merged = placed.select("customers", "period", "period_start", "l.*").groupBy("period", "period_start", "level", "Region")
     return merged.agg(F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("approx_customers"))
 
