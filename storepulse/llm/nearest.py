@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 NEIGHBOURS = 10
 TILE_ROWS = 1024
+#: The others are dealt into this many lanes, or more while the queries' copies stay fewer than the others.
+LEAST_LANES = 64
 #: Queries whose nearest so far are kept in a task before they are handed on.
 HELD_QUERIES = 65_536
 TILE_SCHEMA = "dimension int, tile long, ids binary, vectors binary"
@@ -43,8 +45,9 @@ def pack_tiles(vectors: DataFrame) -> DataFrame:
                 for start in range(0, len(own), TILE_ROWS):
                     at = own[start : start + TILE_ROWS]
                     values = rows.take(pa.array(at)).flatten().to_numpy()
+                    kind = "<f4" if values.dtype == np.float32 else "<f8"
                     tile = {"dimension": int(dimension), "tile": int(ids[at[0]])}
-                    tile |= {"ids": ids[at].astype("<i8").tobytes(), "vectors": values.astype("<f8").tobytes()}
+                    tile |= {"ids": ids[at].astype("<i8").tobytes(), "vectors": values.astype(kind).tobytes()}
                     yield pa.RecordBatch.from_pylist([tile], schema=TILE_ARROW)
 
     return vectors.mapInArrow(pack, TILE_SCHEMA)
@@ -65,7 +68,8 @@ class Codes:
 
     def __init__(self, ids: bytes, vectors: bytes, dimension: int):
         self.ids = np.frombuffer(ids, dtype="<i8")
-        self.vectors = np.frombuffer(vectors, dtype="<f8").reshape(-1, dimension)
+        kind = f"<f{len(vectors) // (len(self.ids) * dimension)}"  # single or double precision, as stored
+        self.vectors = np.frombuffer(vectors, dtype=kind).reshape(-1, dimension).astype(np.float64)
         largest = np.abs(self.vectors).max(axis=1, keepdims=True)
         self.unit = self.vectors / largest  # no overflow in squares, however large the vectors are
         self.codes = np.rint(self.unit * 127).astype(np.int8)
@@ -109,17 +113,20 @@ def nearest_neighbours(
     rows = vectors.select(F.col(id_column).cast("long").alias("vec_id"), F.col(vector_column).alias("vector"), is_query.alias("asked"))
     rows = rows.where(F.col("vec_id").isNotNull() & usable(F.col("vector")))
     asked = rows.where("asked").select("vec_id", "vector")
-    query_tiles = pack_tiles(asked.repartition(1 + asked.count() // TILE_ROWS, "vec_id"))
+    total, queries = rows.agg(F.count(F.lit(1)), F.count_if("asked")).first()
+    query_tiles = pack_tiles(asked.repartition(1 + queries // TILE_ROWS, "vec_id"))
     other_tiles = pack_tiles(rows.select("vec_id", "vector"))
 
     # Every lane holds all query tiles and a share of the others.
-    lanes = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lanes = min(int(spark.conf.get("spark.sql.shuffle.partitions")), max(LEAST_LANES, total // max(queries, 1)))
     left = query_tiles.select(
         "dimension", F.col("tile").alias("query_tile"), F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"),
         F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"),
     )
     right = other_tiles.withColumn("lane", F.pmod(F.xxhash64("tile"), F.lit(lanes)).cast("int"))
-    pairs = right.join(left, ["dimension", "lane"]).drop("lane", "tile", "query_tile")
+    # Spark's estimate of the query tiles leaves out their copies, so it would broadcast them all through the driver.
+    # From the left side, a query tile meets its lane's others one after another, so its nearest are soon complete.
+    pairs = left.hint("merge").join(right, ["dimension", "lane"]).drop("lane", "tile", "query_tile")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best: dict[int, list[tuple[float, int]]] = {}

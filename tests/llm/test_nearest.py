@@ -39,3 +39,10 @@ def test_few_or_no_vectors(spark):
     assert [tuple(r) for r in nearest_neighbours(pair, asked).collect()] == [(0, 1, 1, 2.0)]
     assert nearest_neighbours(pair.limit(1), asked).count() == 0
     assert nearest_neighbours(spark.createDataFrame([], SCHEMA), asked).count() == 0
+
+
+def test_copies_of_the_queries_are_not_broadcast(spark):
+    frame = spark.range(300).select(F.col("id").alias("vec_id"), F.array(F.col("id") + 1.0, F.lit(1.0)).alias("embedding"))
+    found = nearest_neighbours(frame, F.col("vec_id") % 100 == 0)
+    assert len(found.collect()) == 30
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
