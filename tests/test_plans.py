@@ -36,3 +36,7 @@ def test_message_scan_reads_only_the_body(spark):
 def test_grouped_kpis_aggregate_before_the_shuffle(spark):
     plan = plan_of(jobs.store_monthly_totals(spark, data_dir("sf0.001")))
     assert "partial_sum" in plan
+
+
+def test_late_messages_are_parsed_once(spark):
+    assert plan_of(jobs.late_sale_messages(spark, data_dir("sf0.001"))).count("parseJson") == 1
