@@ -40,3 +40,7 @@ def test_grouped_kpis_aggregate_before_the_shuffle(spark):
 
 def test_late_messages_are_parsed_once(spark):
     assert plan_of(jobs.late_sale_messages(spark, data_dir("sf0.001"))).count("parseJson") == 1
+
+
+def test_cohorts_parse_messages_once(spark):
+    assert plan_of(jobs.customer_cohort_retention(spark, data_dir("sf0.001"))).count("parseJson") == 1
