@@ -17,16 +17,17 @@ COMPARED_WEEKS = 4
 EXACT_AMOUNT = "decimal(28, 10)"
 
 
-def first_sales(messages: DataFrame) -> DataFrame:
+def first_sales(messages: DataFrame, fields: list[str] = SALE_COLUMNS) -> DataFrame:
     """Each OrderID's sale as first sent: by enqueue time, then hub partition and sequence number.
 
     All messages without an OrderID count as one order. Each task reduces its messages to one
-    for each order before the shuffle. The delivery columns are kept.
+    for each order before the shuffle. The delivery columns are kept, and of the sale only
+    ``fields`` and the OrderID, so that tasks sort narrow rows.
     """
     sales = parse_sale_messages(messages, keep=DELIVERY)
-    rest = [c for c in SALE_COLUMNS if c != "OrderID"]
+    rest = [c for c in fields if c != "OrderID"]
     first = sales.groupBy("OrderID").agg(F.min(F.struct(*DELIVERY, *rest)).alias("first"))
-    return first.select("first.*", "OrderID").select(*DELIVERY, *SALE_COLUMNS)
+    return first.select(*(f"first.{c}" for c in DELIVERY), "OrderID", *(f"first.{c}" for c in rest))
 
 
 def device_state_at_sale(messages: DataFrame, readings: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def device_state_at_sale(messages: DataFrame, readings: DataFrame) -> DataFrame:
     many tasks. A sale before its day's first reading takes the last state of an earlier
     day, which is found among one row for each store and day.
     """
-    sales = first_sales(messages).select("OrderID", normalize_store_id("StoreID").alias("store"), parse_order_time("OrderTime").alias("at")).where("at is not null")
+    sales = first_sales(messages, ["StoreID", "OrderTime"]).select("OrderID", normalize_store_id("StoreID").alias("store"), parse_order_time("OrderTime").alias("at")).where("at is not null")
     states = (
         readings.select(normalize_store_id("StoreID").alias("store"), parse_order_time("OrderTime").alias("at"), anomaly_flag("AnomalyFlag").alias("anomaly"))
         .where("store is not null and at is not null").groupBy("store", "at").agg(F.max("anomaly").alias("anomaly"))
@@ -83,7 +84,7 @@ def incident_sales_impact(messages: DataFrame, readings: DataFrame) -> DataFrame
     by its start, so incidents aren't paired with sales. These totals are summed within
     each day and over days, which spreads a busy store over many tasks.
     """
-    sold = first_sales(messages).select(
+    sold = first_sales(messages, ["StoreID", "OrderTime", "SalesAmount"]).select(
         normalize_store_id("StoreID").alias("store"), parse_order_time("OrderTime").alias("at"), F.col("SalesAmount").try_cast(EXACT_AMOUNT).alias("amount"),
     ).where("at is not null")
     stores = readings.groupBy("DeviceID").agg(F.min(normalize_store_id("StoreID")).alias("store")).where("store is not null")

@@ -44,3 +44,9 @@ def test_late_messages_are_parsed_once(spark):
 
 def test_cohorts_parse_messages_once(spark):
     assert plan_of(jobs.customer_cohort_retention(spark, data_dir("sf0.001"))).count("parseJson") == 1
+
+
+def test_device_states_sort_only_the_needed_sale_fields(spark):
+    plan = plan_of(jobs.device_state_at_sale(spark, data_dir("sf0.001")))
+    reduced = [line for line in plan.splitlines() if "partial_min(struct(enqueued_at" in line]
+    assert reduced and not any("CustomerID" in line for line in reduced)
