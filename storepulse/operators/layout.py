@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,11 +33,18 @@ def write_tasks(df: DataFrame) -> int:
 def write_partitioned(df: DataFrame, name: str, location: str, partition_by: list[str],
                       spread_by: list[str], fmt: str = "parquet") -> None:
     """Write ``df`` partitioned by ``partition_by``; rows are range-partitioned on
-    the partition columns then ``spread_by`` and sorted within each task."""
+    the partition columns then ``spread_by`` and sorted within each task.
+
+    Rows are counted, sampled for the ranges and written, so they are kept on the
+    executors' disks meanwhile and computed once."""
     order = [*partition_by, *spread_by]
-    laid_out = df.repartitionByRange(write_tasks(df), *order).sortWithinPartitions(*order)
-    df.sparkSession.sql(f"DROP TABLE IF EXISTS {name}")
-    save_table(laid_out, name, location, fmt, partition_by)
+    rows = df.persist(StorageLevel.DISK_ONLY)
+    try:
+        laid_out = rows.repartitionByRange(write_tasks(rows), *order).sortWithinPartitions(*order)
+        df.sparkSession.sql(f"DROP TABLE IF EXISTS {name}")
+        save_table(laid_out, name, location, fmt, partition_by)
+    finally:
+        rows.unpersist()
 
 
 def partition_silver_by_region(silver: DataFrame, name: str, location: str,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from storepulse import jobs
 from storepulse.catalog import Lakehouse
-from storepulse.operators.layout import partition_pruned_read, zorder_cluster, zorder_key
+from storepulse.operators.layout import partition_pruned_read, write_partitioned, zorder_cluster, zorder_key
 from storepulse.sources.tables import save_table
 from tests.conftest import data_dir
 
@@ -67,3 +67,18 @@ def test_zorder_key_tells_texts_with_a_long_common_start_apart(spark):
     rows = spark.range(64).select(F.format_string("a long common start %02d", "id").alias("text"))
     keys = [r[0] for r in rows.orderBy("text").select(zorder_key(rows, ["text"])).collect()]
     assert keys == sorted(keys) and len(set(keys)) > 32
+
+
+def test_a_partitioned_write_computes_its_rows_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(value):
+        computed.add(1)
+        return value
+
+    rows = spark.range(1000).select(counted("id").alias("id"), (F.col("id") % 3).alias("part"))
+    write_partitioned(rows, "computed_once", str(tmp_path), ["part"], ["id"])
+    assert spark.table("computed_once").count() == 1000
+    assert computed.value == 1000
+    spark.sql("DROP TABLE computed_once")
