@@ -87,8 +87,17 @@ def _text_bounds(df: DataFrame, column: str, buckets: int) -> list[str]:
     return sorted((row["first"] for row in firsts), key=lambda text: text.encode())[1:]
 
 
-def _up_to(value):
-    return lambda bound: bound <= value
+def _bounds_up_to(value, bounds: list, bits: int):
+    """How many of the sorted ``bounds``, fewer than 2**bits, are not above ``value``; by
+    binary search, as this runs for every row."""
+    if not bounds:
+        return F.lit(0)
+    listed = F.array(*[F.lit(b) for b in bounds])
+
+    def search(found, step):
+        return F.when(F.get(listed, found + step - 1) <= value, found + step).otherwise(found)
+
+    return F.aggregate(F.array(*[F.lit(2 ** b) for b in reversed(range(bits))]), F.lit(0), search)
 
 
 def zorder_key(df: DataFrame, columns: list[str], bits: int = ZORDER_BITS):
@@ -112,8 +121,7 @@ def zorder_key(df: DataFrame, columns: list[str], bits: int = ZORDER_BITS):
         bounds |= {c: sorted(set(found or [])) for c, found in quantiles.items()}
     ordinals = []
     for c in columns:
-        rank = (F.size(F.filter(F.array(*[F.lit(b) for b in bounds[c]]), _up_to(values[c])))
-                if bounds[c] else F.lit(0))
+        rank = _bounds_up_to(values[c], bounds[c], bits)
         ordinals.append(F.when(F.col(c).isNull(), F.lit(buckets)).otherwise(rank).cast("long"))
     width = bits + 1
     key = F.lit(0).cast("long")

@@ -69,6 +69,17 @@ def test_zorder_key_tells_texts_with_a_long_common_start_apart(spark):
     assert keys == sorted(keys) and len(set(keys)) > 32
 
 
+def test_zorder_key_searches_its_bounds_and_counts_them_right(spark):
+    rows = spark.range(1000).select(F.when(F.col("id") % 10 > 0, F.col("id") % 300).alias("n"))
+    key = zorder_key(rows, ["n"])
+    keyed = rows.select("n", key.alias("key")).distinct()
+    # A single column's key is the number of bounds up to the value; NULL comes last.
+    keys = [r["key"] for r in keyed.orderBy(F.col("n").asc_nulls_last()).collect()]
+    assert keys == sorted(keys) and keys[-1] == 256 and keys[-2] == max(keys[:-1]) <= 255
+    assert len(set(keys)) > 200
+    assert "filter(" not in keyed._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_a_partitioned_write_computes_its_rows_once(spark, tmp_path):
     computed = spark.sparkContext.accumulator(0)
 
