@@ -21,8 +21,9 @@ def customer_cohort_retention(sales: DataFrame) -> DataFrame:
     A customer is active in a month with any sale or return. Only one row for each customer
     and month is put in order; messages are reduced to these before the shuffle.
     """
-    active = sales.select("CustomerID", month_grain(parse_order_time("OrderTime")).alias("month"))
-    active = active.where("CustomerID is not null and month is not null").distinct()
+    # A time that can't be parsed gives no row. A filter would parse each time once more.
+    month = F.explode(F.array_compact(F.array(month_grain(parse_order_time("OrderTime")))))
+    active = sales.where("CustomerID is not null").select("CustomerID", month.alias("month")).distinct()
     won = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("CustomerID")))
     since = (month_index("month") - month_index("cohort_month")).cast("int")
     counts = won.groupBy("cohort_month", since.alias("months_since")).agg(F.count(F.lit(1)).alias("active_customers"))

@@ -46,6 +46,12 @@ def test_cohorts_parse_messages_once(spark):
     assert plan_of(jobs.customer_cohort_retention(spark, data_dir("sf0.001"))).count("parseJson") == 1
 
 
+def test_cohorts_take_two_fields_and_parse_each_time_once(spark):
+    plan = plan_of(jobs.customer_cohort_retention(spark, data_dir("sf0.001")))
+    assert plan.count("schemaOfVariant(") == 2
+    assert plan.count("try_cast(") == 1
+
+
 def test_device_states_sort_only_the_needed_sale_fields(spark):
     plan = plan_of(jobs.device_state_at_sale(spark, data_dir("sf0.001")))
     reduced = [line for line in plan.splitlines() if "partial_min(struct(enqueued_at" in line]
